@@ -1,13 +1,128 @@
-"""Profiling and validation queries over the bronze batches of each period."""
+"""Profiling and validation queries over the bronze batches of each period.
+
+Batches are the raw lines of each period's data files with the columns those files
+carry; profiles first turn null-token spellings into NULL, as validation does.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from batchlens.functions.tokens import is_null_token
 from batchlens.jobs.tables import landing_batches
+from batchlens.operators import cleaning, comparison, profiling
 from batchlens.plans import layers
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles of the first and second period side by side, with difference and PASS/FAIL."""
     return layers.validation_report(landing_batches(spark, tables_dir))
+
+
+def compare_profiles_tolerance(spark: SparkSession, tables_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """The validation report, passing metrics whose difference is within ``tolerance`` of the larger side."""
+    return layers.validation_report(landing_batches(spark, tables_dir), tolerance=tolerance)
+
+
+def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine-metric long profile of each period batch."""
+    return layers.batch_profiles(landing_batches(spark, tables_dir))
+
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per period, repeats included, and distinct lines over the batch columns."""
+    batches = landing_batches(spark, tables_dir)
+    return profiling.row_counts(batches.values(), batches.group)
+
+
+def schema_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names of the first and second period classed as both, left_only or right_only."""
+    batches = landing_batches(spark, tables_dir)
+    left, right = batches.periods[:2]
+    return comparison.schema_diff(batches.period(left), batches.period(right))
+
+
+def _value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    nulled = layers.tokens_nulled(landing_batches(spark, tables_dir))
+    return profiling.value_stats(nulled.frame, nulled.group, nulled.data_columns, nulled.columns)
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per period and column, null-token spellings included."""
+    return _value_stats(spark, tables_dir).select("period", "column_name", "null_count")
+
+
+def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct non-missing values per period and column."""
+    return _value_stats(spark, tables_dir).select("period", "column_name", "distinct_count")
+
+
+def uniqueness_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values as a percentage of the batch's rows, per period and column."""
+    return _value_stats(spark, tables_dir).select("period", "column_name", "uniqueness_pct")
+
+
+def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, sample standard deviation, min and max of each numeric column per period."""
+    nulled = layers.tokens_nulled(landing_batches(spark, tables_dir))
+    return profiling.numeric_stats(nulled.frame, nulled.group, nulled.data_columns, nulled.columns)
+
+
+def column_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact interpolated median of each numeric column per period."""
+    nulled = layers.tokens_nulled(landing_batches(spark, tables_dir))
+    return profiling.exact_medians(nulled.frame, nulled.group, nulled.data_columns, nulled.columns)
+
+
+def approx_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median of each numeric column per period within 1% rank error, in one pass."""
+    nulled = layers.tokens_nulled(landing_batches(spark, tables_dir))
+    return profiling.approx_medians(nulled.frame, nulled.group, nulled.data_columns, nulled.columns)
+
+
+def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ distinct counts per period and column."""
+    nulled = layers.tokens_nulled(landing_batches(spark, tables_dir))
+    return profiling.approx_distinct_counts(nulled.frame, nulled.group, nulled.data_columns, nulled.columns)
+
+
+def null_token_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw spelling of a missing value per period and string column, with its count."""
+    batches = landing_batches(spark, tables_dir)
+    return profiling.value_inventory(
+        batches.values(),
+        lambda c: c.isNull() | is_null_token(c),
+        batches.group,
+        batches.data_columns,
+        batches.columns,
+    )
+
+
+def normalized_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period: lines, distinct lines, and distinct lines once text is trimmed and lower-cased."""
+    batches = landing_batches(spark, tables_dir)
+    group = batches.group
+    data = batches.data_columns
+    exact = batches.values().groupBy(group, *data).agg(F.count(F.lit(1)).alias("__c"))
+    norm_frame = cleaning.normalized_text(exact, data)
+    per_norm = norm_frame.groupBy(group, *data).agg(
+        F.sum("__c").alias("__rows"), F.count(F.lit(1)).alias("__exact")
+    )
+    return per_norm.groupBy(group).agg(
+        F.sum("__rows").cast("bigint").alias("row_count"),
+        F.sum("__exact").cast("bigint").alias("exact_distinct"),
+        F.count(F.lit(1)).alias("normalized_distinct"),
+    )
+
+
+def duplicate_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per data file: lines, distinct lines and lines repeating another line of the same file."""
+    batches = landing_batches(spark, tables_dir)
+    per_file = profiling.row_counts(batches.frame.select("source_file", *batches.data_columns), "source_file")
+    return per_file.select(
+        "source_file",
+        "row_count",
+        "distinct_row_count",
+        (F.col("row_count") - F.col("distinct_row_count")).alias("duplicate_rows"),
+    )

@@ -198,21 +198,30 @@ def fill_blank_text(df: DataFrame, column: str, value: str = "Unknown") -> DataF
     return df.withColumn(column, F.coalesce(F.nullif(text, F.lit("")), F.lit(value)))
 
 
-def lowercase_strings(df: DataFrame) -> DataFrame:
-    """Lower-case every value of every string column; other types are untouched."""
+def lowercase_strings(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Lower-case every value of the (chosen) string columns; other types are untouched.
+
+    Lower-casing is per character and ignores locale rules.
+    """
+    chosen = _selected(df, columns)
     return df.select(
         *[
-            F.lower(q(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else q(f.name)
+            F.lower(q(f.name)).alias(f.name)
+            if f.name in chosen and isinstance(f.dataType, T.StringType)
+            else q(f.name)
             for f in df.schema.fields
         ]
     )
 
 
-def normalized_text(df: DataFrame) -> DataFrame:
-    """Every string value trimmed of spaces and lower-cased; other columns unchanged."""
+def normalized_text(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Every (chosen) string value trimmed of spaces and lower-cased; other columns unchanged."""
+    chosen = _selected(df, columns)
     return df.select(
         *[
-            F.lower(F.trim(q(f.name))).alias(f.name) if isinstance(f.dataType, T.StringType) else q(f.name)
+            F.lower(F.trim(q(f.name))).alias(f.name)
+            if f.name in chosen and isinstance(f.dataType, T.StringType)
+            else q(f.name)
             for f in df.schema.fields
         ]
     )

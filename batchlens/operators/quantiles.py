@@ -95,7 +95,7 @@ def kth_values(
         bucket = F.when(
             width > 0,
             F.least(
-                F.floor((F.col("__v") / buckets - F.col("__lo") / buckets) / width).cast("int"),
+                F.floor((F.col("__v") / buckets - F.col("__lo") / buckets) / width * buckets).cast("int"),
                 F.lit(buckets - 1),
             ),
         ).otherwise(F.when(F.col("__v") == F.col("__lo"), F.lit(0)).otherwise(F.lit(buckets - 1)))

@@ -73,10 +73,7 @@ def silver(batches: Batches, spec: DeliverySpec = DELIVERIES) -> Batches:
     defaults = {c: v for c, v in defaults.items() if c in frame.columns}
     frame = cleaning.fill_defaults(frame, defaults, group, batches.columns)
     data = [c for c in frame.columns if c != group]
-    types = dict(frame.dtypes)
-    frame = frame.select(
-        *[F.lower(q(c)).alias(c) if types[c] == "string" else q(c) for c in data], q(group)
-    )
+    frame = cleaning.lowercase_strings(frame, data).select(*data, group)
     return batches.with_frame(frame)
 
 
@@ -91,3 +88,28 @@ def gold(silver_batches: Batches, spec: DeliverySpec = DELIVERIES) -> DataFrame:
     frame = silver_batches.frame
     data = [c for c in frame.columns if c != silver_batches.group]
     return frame.select(*[q(c) for c in data], quarter_label(q(silver_batches.group)).alias(spec.quarter))
+
+
+def invalid_lines(batches: Batches, spec: DeliverySpec = DELIVERIES) -> DataFrame:
+    """Lines whose age or rating is present (not a null token) but does not convert.
+
+    ``reason`` is ``age``, ``rating`` or ``age,rating``. The lines still go to silver,
+    where the values become NULL and are imputed; this is a side output.
+    """
+    from batchlens.functions.casts import decimal_or_null, int_or_null
+    from batchlens.functions.tokens import is_null_token
+
+    frame = batches.frame
+
+    def invalid(column: str, converted: Column) -> Column:
+        raw = q(column)
+        if column not in frame.columns:
+            return F.lit(False)
+        return raw.isNotNull() & ~is_null_token(raw, spec.tokens) & converted.isNull()
+
+    bad_age = invalid(spec.age, int_or_null(q(spec.age)))
+    bad_rating = invalid(spec.rating, decimal_or_null(q(spec.rating), spec.rating_precision, spec.rating_scale))
+    reason = F.concat_ws(",", F.when(bad_age, F.lit("age")), F.when(bad_rating, F.lit("rating")))
+    return frame.where(bad_age | bad_rating).select(
+        "id", spec.age, spec.rating, "source_file", batches.group, reason.alias("reason")
+    )
