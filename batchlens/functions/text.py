@@ -50,5 +50,5 @@ def parse_day(col: Column) -> Column:
     """A date from ``dd-mm-yyyy`` or ``yyyy-mm-dd`` text (digits exactly so, a real calendar day); else NULL."""
     text = F.trim(col)
     return F.when(
-        text.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(text, F.lit("dd-MM-yyyy"))
-    ).when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        text.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(text, "dd-MM-yyyy")
+    ).when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))

@@ -38,6 +38,30 @@ class DeliverySpec:
     # Labels and end dates of the reporting periods are derived from names like 2026Q1.
     period: str = "period"
     quarter: str = "quarter"
+    # Column order of bronze and silver tables; columns a batch lacks are skipped.
+    columns: tuple[str, ...] = (
+        "id",
+        "delivery_person_id",
+        "delivery_person_age",
+        "delivery_person_ratings",
+        "restaurant_latitude",
+        "restaurant_longitude",
+        "delivery_location_latitude",
+        "delivery_location_longitude",
+        "order_date",
+        "time_orderd",
+        "time_order_picked",
+        "weatherconditions",
+        "road_traffic_density",
+        "vehicle_condition",
+        "type_of_order",
+        "type_of_vehicle",
+        "multiple_deliveries",
+        "festival",
+        "city",
+        "time_taken",
+        "customer_note",
+    )
     # Quantile rank error of the imputation median; 0 means the exact lower median.
     median_relative_error: float = 0.0
 

@@ -158,3 +158,38 @@ def bronze_lines(listing: DataFrame, lines: DataFrame) -> Batches:
     files = sized_broadcast(data_files(listing).select(F.col("path").alias("__path"), "period"))
     frame = lines.join(files, lines["source_file"] == files["__path"]).drop("__path")
     return Batches(frame, columns)
+
+
+def period_bounds(period: Column) -> tuple[Column, Column]:
+    """First and last day of a quarter named like ``2026Q1``."""
+    year = F.substring(period, 1, 4).cast("int")
+    quarter = F.regexp_extract(F.upper(period), r"Q([1-4])$", 1).cast("int")
+    first = F.make_date(year, quarter * 3 - 2, F.lit(1))
+    last = F.last_day(F.make_date(year, quarter * 3, F.lit(1)))
+    return first, last
+
+
+def inferred_types(lines: DataFrame, columns: Sequence[str], by: str = "source_file") -> DataFrame:
+    """Per ``by`` value and column: the narrowest type (int, bigint, double or string) that
+    reads every non-empty value's text, untrimmed; string when there is no value.
+
+    One pass: values are unpivoted and the widest type rank is kept per group with a
+    partial aggregation.
+    """
+    from batchlens.functions.casts import text_type_rank, type_name_of_rank
+    from batchlens.operators.profiling import q
+
+    cells = lines.select(
+        q(by),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), text_type_rank(q(c).cast("string")).alias("rank"))
+                    for c in columns
+                ]
+            )
+        ),
+    )
+    return cells.groupBy(by, "column_name").agg(F.max("rank").alias("rank")).select(
+        by, "column_name", type_name_of_rank(F.col("rank")).alias("inferred_type")
+    )
