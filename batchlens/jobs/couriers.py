@@ -40,3 +40,32 @@ def courier_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned courier dimension with validity dates and a current flag."""
     snaps, dates = _snapshots(spark, tables_dir)
     return scd2_versions(snaps, "courier_id", "snapshot_date", ATTRIBUTES, dates)
+
+
+def courier_asof_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each gold order with its courier's registry attributes from the snapshot taken at
+    the end of the order's quarter (NULL when the courier is not in it)."""
+    from batchlens.jobs.tables import landing_batches
+    from batchlens.operators.enrich import snapshot_enrich
+    from batchlens.plans import layers
+    from batchlens.sources.landing import period_bounds
+
+    batches = landing_batches(spark, tables_dir)
+    gold = layers.gold(layers.silver(batches))
+    periods = spark.createDataFrame([(p,) for p in batches.periods], "period string")
+    quarter_ends = periods.select(
+        layers.quarter_label(F.col("period")).alias("quarter"), period_bounds(F.col("period"))[1].alias("as_of")
+    )
+    snaps = read(spark, tables_dir, "courier_snapshots")
+    enriched = snapshot_enrich(
+        gold,
+        quarter_ends,
+        snaps,
+        period="quarter",
+        entity="delivery_person_id",
+        snapshot_key="courier_id",
+        snapshot_date="snapshot_date",
+        attributes=["home_city", "vehicle_type", "status"],
+        never_match=["unknown"],
+    )
+    return enriched.select("quarter", "id", "delivery_person_id", "home_city", "vehicle_type", "status")

@@ -98,3 +98,13 @@ def approx_time_taken_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_courier_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.heavy_hitters(gold_rows(spark, tables_dir)[0])
+
+
+def delivery_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery minutes of second-quarter orders predicted by a model fitted on the first quarter."""
+    from batchlens.plans.model import fit_and_predict
+    from batchlens.session import scratch_path
+
+    gold, labels = gold_rows(spark, tables_dir)
+    _, scored = fit_and_predict(gold, labels[0], labels[1], scratch_path(spark, "delivery_time_model"))
+    return scored.select("id", "predicted_minutes")

@@ -62,6 +62,16 @@ class DeliverySpec:
         "time_taken",
         "customer_note",
     )
+    # Declared types of raw columns for appends (consume-once ingestion); others are text.
+    raw_types: dict[str, str] = field(
+        default_factory=lambda: {
+            "restaurant_latitude": "double",
+            "restaurant_longitude": "double",
+            "delivery_location_latitude": "double",
+            "delivery_location_longitude": "double",
+            "vehicle_condition": "int",
+        }
+    )
     # Quantile rank error of the imputation median; 0 means the exact lower median.
     median_relative_error: float = 0.0
 
