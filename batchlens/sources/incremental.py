@@ -23,6 +23,68 @@ BATCH_ID = "batch_id"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def landing_arrivals(
+    spark: SparkSession, landing_root: str, archive_root: str | None = None, files_per_trigger: int = 10
+) -> DataFrame:
+    """A stream of the CSV files appearing under ``landing_root`` (path and size only).
+
+    With ``archive_root``, the stream source moves each file there once the micro-batch
+    that consumed it has committed.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_trigger)
+    )
+    if archive_root:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_root)
+    return reader.load(landing_root).select("path", "length")
+
+
+def arrived_lines(spark: SparkSession, batch: DataFrame, listing: DataFrame, landing_root: str) -> DataFrame | None:
+    """Lines (strings under cleaned names, with ``source_file`` and ``period``) of the data
+    files in one micro-batch of ``landing_arrivals``; None when it holds no data file."""
+    root = fs.qualified(spark, landing_root).rstrip("/") + "/"
+    relative = F.substring(F.url_decode(F.col("path")), len(root) + 1, 1 << 30)
+    new = batch.where(F.col("length") > 0).select(relative.alias("path"))
+    manifest = landing.data_files(listing).select("path", "period", "header")
+    files = manifest.join(sized_broadcast(new), "path", "left_semi")
+    if files.limit(1).count() == 0:
+        return None
+    lines = read_csv_files(spark, files, landing_root)
+    return lines.join(
+        sized_broadcast(files.select(F.col("path").alias("__path"), "period")),
+        F.col("source_file") == F.col("__path"),
+    ).drop("__path")
+
+
+def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into its own ``batch_id`` partition, replacing any
+    rows an interrupted earlier attempt of the same micro-batch left there."""
+    (
+        df.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_ID)
+        .parquet(table)
+    )
+
+
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Run ``handler(batch, batch_id)`` over everything available now, then stop."""
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def ingest_new_files(
     spark: SparkSession,
     landing_root: str,
@@ -37,31 +99,12 @@ def ingest_new_files(
 
     ``listing`` gives each file's header and period (paths relative to ``landing_root``).
     """
-    root = fs.qualified(spark, landing_root).rstrip("/") + "/"
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
-    )
-    if archive_root:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_root)
-    arrivals = reader.load(landing_root).select("path", "length")
-    manifest = landing.data_files(listing).select("path", "period", "header")
     columns = list(spec.columns)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        relative = F.substring(F.url_decode(F.col("path")), len(root) + 1, 1 << 30)
-        new = batch.where(F.col("length") > 0).select(relative.alias("path"))
-        files = manifest.join(sized_broadcast(new), "path", "left_semi")
-        if files.limit(1).count() == 0:
+        lines = arrived_lines(spark, batch, listing, landing_root)
+        if lines is None:
             return
-        lines = read_csv_files(spark, files, landing_root)
-        lines = lines.join(
-            sized_broadcast(files.select(F.col("path").alias("__path"), "period")),
-            F.col("source_file") == F.col("__path"),
-        ).drop("__path")
         typed = lines.select(
             *[
                 (F.col(f"`{c}`") if c in lines.columns else F.lit(None))
@@ -71,27 +114,13 @@ def ingest_new_files(
             ],
             "source_file",
             "period",
-            F.lit(batch_id).cast("long").alias(BATCH_ID),
-        )
-        (
-            typed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_ID)
-            .parquet(table)
         )
+        write_batch_partition(typed, table, batch_id)
 
-    query = (
-        arrivals.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    run_available(landing_arrivals(spark, landing_root, archive_root, files_per_trigger), write_batch, checkpoint)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The bronze table written by ``ingest_new_files``, without its batch column."""
+    """A table written by micro-batch partitions, without its batch column."""
     frame = spark.read.parquet(table)
     return frame.drop(BATCH_ID)
