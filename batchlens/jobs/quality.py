@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.tokens import is_null_token
-from batchlens.jobs.tables import landing_batches
+from batchlens.jobs.tables import (
+    BRONZE_SQL_CTES,
+    CELLS_SQL_CTE,
+    NUMBERS_SQL_CTE,
+    RAW_COLUMNS,
+    STRING_RAW_COLUMNS,
+    landing_batches,
+    sql_is_token,
+)
 from batchlens.operators import cleaning, comparison, profiling
 from batchlens.plans import layers
 
@@ -126,3 +134,100 @@ def duplicate_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         "distinct_row_count",
         (F.col("row_count") - F.col("distinct_row_count")).alias("duplicate_rows"),
     )
+
+
+# Reference SQL (DuckDB) stating what each query returns; the tests compare with it.
+
+_VALUE_STATS_SQL = f"""WITH {BRONZE_SQL_CTES}, {CELLS_SQL_CTE}, stats AS (
+  SELECT period, column_name, count(*) FILTER (WHERE v IS NULL) AS null_count,
+         count(DISTINCT v) AS distinct_count, count(*) AS rows_in_batch
+  FROM cells GROUP BY period, column_name
+)"""
+
+NULL_COUNTS_SQL = _VALUE_STATS_SQL + "\nSELECT period, column_name, null_count FROM stats"
+DISTINCT_COUNTS_SQL = _VALUE_STATS_SQL + "\nSELECT period, column_name, distinct_count FROM stats"
+UNIQUENESS_PCT_SQL = (
+    _VALUE_STATS_SQL
+    + "\nSELECT period, column_name, CASE WHEN rows_in_batch = 0 THEN 0.0"
+    + " ELSE distinct_count * 100.0 / rows_in_batch END AS uniqueness_pct FROM stats"
+)
+
+NUMERIC_SUMMARY_SQL = f"""WITH {BRONZE_SQL_CTES}, {NUMBERS_SQL_CTE}
+SELECT period, column_name, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max
+FROM numbers GROUP BY period, column_name"""
+
+COLUMN_MEDIANS_SQL = f"""WITH {BRONZE_SQL_CTES}, {NUMBERS_SQL_CTE}
+SELECT period, column_name, CAST(median(x) AS DOUBLE) AS median FROM numbers GROUP BY period, column_name"""
+
+ROW_COUNTS_SQL = f"""WITH {BRONZE_SQL_CTES}, distinct_rows AS (
+  SELECT DISTINCT period, {", ".join(RAW_COLUMNS)} FROM bronze
+)
+SELECT r.period, r.row_count, d.distinct_row_count
+FROM (SELECT period, count(*) AS row_count FROM bronze GROUP BY period) r
+JOIN (SELECT period, count(*) AS distinct_row_count FROM distinct_rows GROUP BY period) d USING (period)"""
+
+DUPLICATE_RATE_BY_FILE_SQL = f"""WITH {BRONZE_SQL_CTES}
+SELECT source_file, CAST(sum(copies) AS BIGINT) AS row_count, count(*) AS distinct_row_count,
+       CAST(sum(copies) - count(*) AS BIGINT) AS duplicate_rows
+FROM (SELECT source_file, {", ".join(RAW_COLUMNS)}, count(*) AS copies FROM bronze
+      GROUP BY source_file, {", ".join(RAW_COLUMNS)}) GROUP BY source_file"""
+
+NORMALIZED_DUPLICATE_ROWS_SQL = f"""WITH {BRONZE_SQL_CTES}
+SELECT r.period, r.row_count, e.exact_distinct, n.normalized_distinct
+FROM (SELECT period, count(*) AS row_count FROM bronze GROUP BY period) r
+JOIN (SELECT period, count(*) AS exact_distinct FROM (SELECT DISTINCT period, {", ".join(RAW_COLUMNS)} FROM bronze)
+      GROUP BY period) e USING (period)
+JOIN (SELECT period, count(*) AS normalized_distinct FROM (SELECT DISTINCT period, {
+    ", ".join(f"lower(trim({c}, ' '))" if c in STRING_RAW_COLUMNS else c for c in RAW_COLUMNS)
+} FROM bronze) GROUP BY period) n USING (period)"""
+
+NULL_TOKEN_INVENTORY_SQL = f"""WITH {BRONZE_SQL_CTES}, raw_cells AS (
+  SELECT b.period, u.column_name, u.v FROM bronze b CROSS JOIN LATERAL (VALUES {
+    ", ".join(f"('{c}', b.{c})" for c in STRING_RAW_COLUMNS)
+  }) AS u(column_name, v)
+  JOIN header_cols h ON h.period = b.period AND h.column_name = u.column_name
+)
+SELECT period, column_name, v AS raw_value, count(*) AS occurrences FROM raw_cells
+WHERE v IS NULL OR {sql_is_token("v")} GROUP BY period, column_name, v"""
+
+_PROFILE_SQL = f"""WITH {BRONZE_SQL_CTES}, {CELLS_SQL_CTE}, {NUMBERS_SQL_CTE}, profile AS (
+  SELECT period, 'row_count' AS metric_name, CAST(NULL AS VARCHAR) AS column_name, CAST(count(*) AS DOUBLE) AS value
+  FROM bronze GROUP BY period
+  UNION ALL SELECT period, 'column_count', NULL, CAST(count(*) AS DOUBLE) FROM header_cols GROUP BY period
+  UNION ALL SELECT period, 'mean', column_name, avg(x) FROM numbers GROUP BY period, column_name
+  UNION ALL SELECT period, 'stddev', column_name, stddev_samp(x) FROM numbers GROUP BY period, column_name
+  UNION ALL SELECT period, 'min', column_name, min(x) FROM numbers GROUP BY period, column_name
+  UNION ALL SELECT period, 'max', column_name, max(x) FROM numbers GROUP BY period, column_name
+  UNION ALL SELECT period, 'null_count', column_name, CAST(count(*) FILTER (WHERE v IS NULL) AS DOUBLE)
+  FROM cells GROUP BY period, column_name
+  UNION ALL SELECT period, 'distinct_count', column_name, CAST(count(DISTINCT v) AS DOUBLE)
+  FROM cells GROUP BY period, column_name
+  UNION ALL SELECT period, 'uniqueness_pct', column_name, count(DISTINCT v) * 100.0 / count(*)
+  FROM cells GROUP BY period, column_name
+)"""
+
+PROFILE_TABLE_SQL = _PROFILE_SQL + "\nSELECT period, metric_name, column_name, value FROM profile"
+
+
+def report_sql(tolerance: float) -> str:
+    """Reference SQL of the validation report with a relative tolerance."""
+    return (
+        _PROFILE_SQL
+        + f""", sides AS (SELECT min(period) AS p1, max(period) AS p2 FROM data_files),
+l AS (SELECT * FROM profile WHERE period = (SELECT p1 FROM sides)),
+r AS (SELECT * FROM profile WHERE period = (SELECT p2 FROM sides)),
+aligned AS (
+  SELECT coalesce(l.metric_name, r.metric_name) AS metric_name, coalesce(l.column_name, r.column_name) AS column_name,
+         coalesce(l.value, 0.0) AS df1_value, coalesce(r.value, 0.0) AS df2_value,
+         l.metric_name IS NOT NULL AND r.metric_name IS NOT NULL AS on_both
+  FROM l FULL OUTER JOIN r ON l.metric_name = r.metric_name AND l.column_name IS NOT DISTINCT FROM r.column_name
+)
+SELECT metric_name, column_name, df1_value, df2_value, df1_value - df2_value AS difference,
+       CASE WHEN abs(df1_value - df2_value) <= {float(tolerance)} * greatest(abs(df1_value), abs(df2_value))
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM aligned WHERE metric_name NOT IN ('distinct_count', 'uniqueness_pct') OR on_both"""
+    )
+
+
+VALIDATION_REPORT_SQL = report_sql(0.0)
+COMPARE_PROFILES_TOLERANCE_SQL = report_sql(0.05)
