@@ -248,3 +248,23 @@ PICKUP_DELAY_MINUTES_SQL = f"""WITH {SILVER_SQL_CTES}, clock AS (
 )
 SELECT quarter, id, CASE WHEN p - o < 0 THEN (p - o) / 60.0 + 1440 ELSE (p - o) / 60.0 END AS pickup_minutes
 FROM clock WHERE o IS NOT NULL AND p IS NOT NULL"""
+
+SILVER_NULL_AUDIT_SQL = f"""WITH {SILVER_SQL_CTES}, cells AS (
+  SELECT s.period, u.column_name, u.v FROM silver s CROSS JOIN LATERAL (VALUES {
+    ", ".join(f"('{c}', CAST(s.{c} AS VARCHAR))" for c in RAW_COLUMNS)
+  }) AS u(column_name, v)
+  JOIN header_cols h ON h.period = s.period AND h.column_name = u.column_name
+)
+SELECT period, column_name, count(*) FILTER (WHERE v IS NULL OR v = '') AS null_count FROM cells GROUP BY ALL"""
+
+COURIER_ASOF_ENRICH_SQL = f"""WITH {SILVER_SQL_CTES}, quarter_ends AS (
+  SELECT DISTINCT 'Q' || right(period, 1) AS quarter,
+    last_day(make_date(CAST(left(period, 4) AS INTEGER), CAST(right(period, 1) AS INTEGER) * 3, 1)) AS as_of
+  FROM data_files
+), snaps AS (
+  SELECT DISTINCT lower(courier_id) AS k, snapshot_date, home_city, vehicle_type, status FROM courier_snapshots
+)
+SELECT g.quarter, g.id, g.delivery_person_id, s.home_city, s.vehicle_type, s.status
+FROM gold g JOIN quarter_ends q ON q.quarter = g.quarter
+LEFT JOIN snaps s ON s.k = lower(g.delivery_person_id) AND s.snapshot_date = q.as_of
+  AND lower(g.delivery_person_id) <> 'unknown'"""
