@@ -69,3 +69,69 @@ def courier_asof_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
         never_match=["unknown"],
     )
     return enriched.select("quarter", "id", "delivery_person_id", "home_city", "vehicle_type", "status")
+
+
+# Reference SQL (DuckDB) stating what each query returns; the tests compare with it.
+
+_SNAPSHOT_SIDES_SQL = """sides AS (SELECT min(snapshot_date) AS d_old, max(snapshot_date) AS d_new FROM courier_snapshots),
+o AS (SELECT DISTINCT courier_id, home_city, vehicle_type, age, rating, status FROM courier_snapshots
+      WHERE snapshot_date = (SELECT d_old FROM sides)),
+n AS (SELECT DISTINCT courier_id, home_city, vehicle_type, age, rating, status FROM courier_snapshots
+      WHERE snapshot_date = (SELECT d_new FROM sides)),
+j AS (
+  SELECT coalesce(o.courier_id, n.courier_id) AS courier_id, o.courier_id IS NOT NULL AS in_old,
+         n.courier_id IS NOT NULL AS in_new,
+         o.home_city AS o_home_city, o.vehicle_type AS o_vehicle_type, o.age AS o_age, o.rating AS o_rating,
+         o.status AS o_status, n.home_city AS n_home_city, n.vehicle_type AS n_vehicle_type, n.age AS n_age,
+         n.rating AS n_rating, n.status AS n_status,
+         (o.home_city IS DISTINCT FROM n.home_city OR o.vehicle_type IS DISTINCT FROM n.vehicle_type
+          OR o.age IS DISTINCT FROM n.age OR o.rating IS DISTINCT FROM n.rating
+          OR o.status IS DISTINCT FROM n.status) AS differs
+  FROM o FULL OUTER JOIN n ON o.courier_id = n.courier_id
+), feed AS (
+  SELECT courier_id, 'insert' AS change_type, n_home_city AS home_city, n_vehicle_type AS vehicle_type, n_age AS age,
+         n_rating AS rating, n_status AS status FROM j WHERE in_new AND NOT in_old
+  UNION ALL SELECT courier_id, 'delete', o_home_city, o_vehicle_type, o_age, o_rating, o_status
+  FROM j WHERE in_old AND NOT in_new
+  UNION ALL SELECT courier_id, 'update_preimage', o_home_city, o_vehicle_type, o_age, o_rating, o_status
+  FROM j WHERE in_old AND in_new AND differs
+  UNION ALL SELECT courier_id, 'update_postimage', n_home_city, n_vehicle_type, n_age, n_rating, n_status
+  FROM j WHERE in_old AND in_new AND differs
+)"""
+
+COURIER_CHANGE_FEED_SQL = f"WITH {_SNAPSHOT_SIDES_SQL}\nSELECT * FROM feed"
+
+APPLY_COURIER_CHANGES_SQL = f"""WITH {_SNAPSHOT_SIDES_SQL}
+SELECT courier_id, home_city, vehicle_type, age, rating, status FROM o
+WHERE courier_id NOT IN (SELECT courier_id FROM feed WHERE change_type IN ('delete', 'update_postimage', 'insert'))
+UNION ALL
+SELECT courier_id, home_city, vehicle_type, age, rating, status FROM feed
+WHERE change_type IN ('update_postimage', 'insert')"""
+
+COURIER_HISTORY_SCD2_SQL = """WITH rows AS (
+  SELECT DISTINCT courier_id, snapshot_date, home_city, vehicle_type, age, rating, status FROM courier_snapshots
+), dates AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS i,
+         lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date
+  FROM (SELECT DISTINCT snapshot_date FROM courier_snapshots)
+), staged AS (
+  SELECT r.*, d.i, d.next_date,
+    lag(d.i) OVER w AS prev_i,
+    (lag(r.home_city) OVER w IS DISTINCT FROM r.home_city OR lag(r.vehicle_type) OVER w IS DISTINCT FROM r.vehicle_type
+     OR lag(r.age) OVER w IS DISTINCT FROM r.age OR lag(r.rating) OVER w IS DISTINCT FROM r.rating
+     OR lag(r.status) OVER w IS DISTINCT FROM r.status) AS differs
+  FROM rows r JOIN dates d ON d.snapshot_date = r.snapshot_date
+  WINDOW w AS (PARTITION BY r.courier_id ORDER BY r.snapshot_date)
+), versioned AS (
+  SELECT *, sum(CASE WHEN prev_i IS NULL OR prev_i <> i - 1 OR differs THEN 1 ELSE 0 END)
+            OVER (PARTITION BY courier_id ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS version
+  FROM staged
+)
+SELECT v.courier_id, v.valid_from, d.snapshot_date AS valid_to, d.snapshot_date IS NULL AS is_current,
+       v.home_city, v.vehicle_type, v.age, v.rating, v.status
+FROM (
+  SELECT courier_id, min(snapshot_date) AS valid_from, max(i) AS last_i,
+         any_value(home_city) AS home_city, any_value(vehicle_type) AS vehicle_type, any_value(age) AS age,
+         any_value(rating) AS rating, any_value(status) AS status
+  FROM versioned GROUP BY courier_id, version
+) v LEFT JOIN dates d ON d.i = v.last_i + 1"""

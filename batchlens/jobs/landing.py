@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import parse_day
-from batchlens.jobs.tables import landing_batches, read
+from batchlens.jobs.tables import BRONZE_SQL_CTES, RAW_COLUMNS, landing_batches, read
 from batchlens.operators.changes import weighted_changes
 from batchlens.session import sized_broadcast
 from batchlens.sources import landing
@@ -74,3 +74,52 @@ def bronze_change_feed(spark: SparkSession, tables_dir: str, grace_days: int = 7
     tagged = new.join(sized_broadcast(late), new["source_file"] == late["__path"])
     weight = F.when(F.col("__late"), F.lit(1)).otherwise(F.lit(0))
     return weighted_changes(tagged, weight, new.columns)
+
+
+# Reference SQL (DuckDB) stating what each query returns; the tests compare with it.
+
+CSV_MANIFEST_SQL = """SELECT path, file_name, period, size_bytes, modified_at FROM landing_files
+WHERE suffix(file_name, '.csv') AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.')"""
+
+_FIELDS_SQL = """fields AS (
+  SELECT path, period, size_bytes, file_name, CAST(i AS INTEGER) AS position, header[i] AS raw_name,
+         replace(lower(trim(header[i], ' ')), ' ', '_') AS column_name
+  FROM landing_files, range(1, len(header) + 1) AS t(i) WHERE header IS NOT NULL
+)"""
+
+NORMALIZE_HEADERS_SQL = f"""WITH {_FIELDS_SQL}
+SELECT path, position, raw_name, column_name,
+       count(*) OVER (PARTITION BY path, column_name) > 1 AS collision FROM fields"""
+
+HEADER_DRIFT_SQL = f"""WITH {BRONZE_SQL_CTES}, {_FIELDS_SQL}, carried AS (
+  SELECT f.period, f.column_name, count(DISTINCT f.path) AS files_with FROM fields f
+  JOIN data_files d ON d.path = f.path GROUP BY ALL
+), totals AS (SELECT period, count(*) AS files FROM data_files GROUP BY period)
+SELECT c.period, c.column_name, files_with, files - files_with AS files_without
+FROM carried c JOIN totals t ON t.period = c.period"""
+
+OUT_OF_PERIOD_ROWS_SQL = f"""WITH {BRONZE_SQL_CTES}, dated AS (
+  SELECT id, order_date,
+    CASE WHEN regexp_full_match(trim(order_date, ' '), '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+           THEN CAST(try_strptime(trim(order_date, ' '), '%d-%m-%Y') AS DATE)
+         WHEN regexp_full_match(trim(order_date, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+           THEN CAST(try_strptime(trim(order_date, ' '), '%Y-%m-%d') AS DATE) END AS order_day,
+    source_file, period,
+    make_date(CAST(left(period, 4) AS INTEGER), CAST(right(period, 1) AS INTEGER) * 3 - 2, 1) AS first_day,
+    last_day(make_date(CAST(left(period, 4) AS INTEGER), CAST(right(period, 1) AS INTEGER) * 3, 1)) AS last_day
+  FROM bronze
+)
+SELECT id, order_date, order_day, source_file, period FROM dated
+WHERE order_day IS NULL OR order_day < first_day OR order_day > last_day"""
+
+BRONZE_CHANGE_FEED_SQL = f"""WITH {BRONZE_SQL_CTES}, tagged AS (
+  SELECT b.*, d.modified_at >= CAST(last_day(make_date(CAST(left(b.period, 4) AS INTEGER),
+         CAST(right(b.period, 1) AS INTEGER) * 3, 1)) + INTERVAL 8 DAY AS TIMESTAMP) AS late
+  FROM bronze b JOIN data_files d ON d.path = b.source_file
+), net AS (
+  SELECT {", ".join([*RAW_COLUMNS, "source_file", "period"])},
+         sum(CASE WHEN late THEN 1 ELSE 0 END) AS n
+  FROM tagged GROUP BY ALL
+)
+SELECT CASE WHEN n > 0 THEN 'insert' ELSE 'delete' END AS change_type, {", ".join([*RAW_COLUMNS, "source_file", "period"])}
+FROM net, range(CAST(abs(n) AS BIGINT)) AS copies(i) WHERE n <> 0"""
