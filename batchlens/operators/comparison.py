@@ -85,3 +85,16 @@ def schema_diff(left: DataFrame, right: DataFrame) -> DataFrame:
             "right_type",
         )
     )
+
+
+def compare_tables(left: DataFrame, right: DataFrame, tolerance: float = 0.0, nullify: bool = True) -> DataFrame:
+    """Validation report of two frames with their own columns: null tokens become NULL
+    (unless ``nullify`` is False), each side is profiled, and the profiles are compared."""
+    from batchlens.operators.cleaning import nullify_tokens
+    from batchlens.operators.profiling import profile_table
+
+    sides = []
+    for label, frame in (("left", left), ("right", right)):
+        frame = nullify_tokens(frame) if nullify else frame
+        sides.append(profile_table(frame).withColumn("__side", F.lit(label)))
+    return compare_profiles(sides[0].unionByName(sides[1]), "__side", "left", "right", tolerance)

@@ -76,7 +76,8 @@ def row_counts(df: DataFrame, group: str | None = None) -> DataFrame:
     cols = [c for c in df.columns if c != group]
     per_row = df.groupBy(*_group_cols(group), *[q(c) for c in cols]).agg(F.count(F.lit(1)).alias("__c"))
     return per_row.groupBy(*_group_cols(group)).agg(
-        F.sum("__c").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_row_count")
+        F.coalesce(F.sum("__c"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_row_count"),
     )
 
 
