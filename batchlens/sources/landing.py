@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from batchlens.functions.text import clean_name_column
-from batchlens.session import sized_broadcast
+from batchlens.session import sized_broadcast, spread
 
 
 def is_csv_object(file_name: Column) -> Column:
@@ -156,7 +156,7 @@ def bronze_lines(listing: DataFrame, lines: DataFrame) -> Batches:
     if not columns:
         raise ValueError("the landing listing has no data file")
     files = sized_broadcast(data_files(listing).select(F.col("path").alias("__path"), "period"))
-    frame = lines.join(files, lines["source_file"] == files["__path"]).drop("__path")
+    frame = spread(lines.join(files, lines["source_file"] == files["__path"]).drop("__path"))
     return Batches(frame, columns)
 
 
