@@ -123,3 +123,26 @@ BRONZE_CHANGE_FEED_SQL = f"""WITH {BRONZE_SQL_CTES}, tagged AS (
 )
 SELECT CASE WHEN n > 0 THEN 'insert' ELSE 'delete' END AS change_type, {", ".join([*RAW_COLUMNS, "source_file", "period"])}
 FROM net, range(CAST(abs(n) AS BIGINT)) AS copies(i) WHERE n <> 0"""
+
+
+def late_file_arrivals(spark: SparkSession, tables_dir: str, grace_days: int = 7) -> DataFrame:
+    """Data files that arrived after their period's end plus ``grace_days``: their lines
+    miss the first load of the period, so reports built then undercount it."""
+    files = landing.data_files(read(spark, tables_dir, "landing_files"))
+    _, last = landing.period_bounds(F.col("period"))
+    cutoff = F.date_add(last, grace_days + 1).cast("timestamp_ntz")
+    return files.where(F.col("modified_at") >= cutoff).select(
+        "path",
+        "period",
+        "modified_at",
+        F.date_diff(F.to_date("modified_at"), last).alias("days_after_period"),
+    )
+
+
+LATE_FILE_ARRIVALS_SQL = f"""WITH {BRONZE_SQL_CTES}, bounds AS (
+  SELECT path, period, modified_at,
+    last_day(make_date(CAST(left(period, 4) AS INTEGER), CAST(right(period, 1) AS INTEGER) * 3, 1)) AS last_day
+  FROM data_files
+)
+SELECT path, period, modified_at, CAST(date_diff('day', last_day, CAST(modified_at AS DATE)) AS INTEGER) AS days_after_period
+FROM bounds WHERE modified_at >= CAST(last_day + INTERVAL 8 DAY AS TIMESTAMP)"""

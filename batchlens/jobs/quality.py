@@ -231,3 +231,32 @@ FROM aligned WHERE metric_name NOT IN ('distinct_count', 'uniqueness_pct') OR on
 
 VALIDATION_REPORT_SQL = report_sql(0.0)
 COMPARE_PROFILES_TOLERANCE_SQL = report_sql(0.05)
+
+
+def conflicting_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids that arrive as more than one different line within a period (a resend with
+    changed content): per period and trimmed id, the distinct versions and the lines."""
+    from batchlens.functions.tokens import is_null_token as token
+
+    batches = landing_batches(spark, tables_dir)
+    data = batches.data_columns
+    key = F.trim(F.col("id"))
+    versions = (
+        batches.values()
+        .where(F.col("id").isNotNull() & ~token(F.col("id")))
+        .groupBy(batches.group, key.alias("__id"), *data)
+        .agg(F.count(F.lit(1)).alias("__lines"))
+    )
+    return (
+        versions.groupBy(batches.group, F.col("__id").alias("id"))
+        .agg(F.count(F.lit(1)).alias("versions"), F.sum("__lines").cast("bigint").alias("lines"))
+        .where(F.col("versions") > 1)
+    )
+
+
+CONFLICTING_RESENDS_SQL = f"""WITH {BRONZE_SQL_CTES}, versions AS (
+  SELECT period, trim(id, ' ') AS tid, {", ".join(RAW_COLUMNS)}, count(*) AS n FROM bronze
+  WHERE id IS NOT NULL AND NOT {sql_is_token("id")} GROUP BY ALL
+)
+SELECT period, tid AS id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS lines FROM versions
+GROUP BY period, tid HAVING count(*) > 1"""
