@@ -156,7 +156,8 @@ def bronze_lines(listing: DataFrame, lines: DataFrame) -> Batches:
     if not columns:
         raise ValueError("the landing listing has no data file")
     files = sized_broadcast(data_files(listing).select(F.col("path").alias("__path"), "period"))
-    frame = spread(lines.join(files, lines["source_file"] == files["__path"]).drop("__path"))
+    lines = spread(lines)
+    frame = lines.join(files, lines["source_file"] == files["__path"]).drop("__path")
     return Batches(frame, columns)
 
 
