@@ -12,7 +12,7 @@ from batchlens.plans import layers, summaries
 def gold_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     """Gold rows and the quarter labels of the periods, in period order."""
     batches = landing_batches(spark, tables_dir)
-    labels = [p[-2:].upper() for p in batches.periods]
+    labels = [layers.quarter_of(p) for p in batches.periods]
     return layers.gold(layers.silver(batches)), labels
 
 

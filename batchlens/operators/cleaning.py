@@ -95,18 +95,23 @@ def median_fill_values(
     fallbacks: Mapping[str, float],
     group: str | None = None,
     relative_error: float = 0.0,
+    groups: Sequence | None = None,
 ) -> dict:
     """Fill value per (group, column): the lower median (the ceil(n/2)-th smallest of n
     non-NULL values) or, with ``relative_error`` > 0, an observed value within that rank
     error of the median; the fallback when the column has no value.
 
     Returns ``{group_value: {column: value}}`` (``group_value`` None without a group).
+    ``groups`` lists the group values when known, saving a pass to find them.
     """
     from batchlens.operators.profiling import unpivot_numeric
     from batchlens.operators.quantiles import kth_values, lower_median_rank
 
     columns = [c for c in fallbacks if c in df.columns]
-    groups = [r[0] for r in df.select(q(group)).distinct().collect()] if group else [None]
+    if not group:
+        groups = [None]
+    elif groups is None:
+        groups = [r[0] for r in df.select(q(group)).distinct().collect()]
     result: dict = {g: dict(fallbacks) for g in groups}
     if not columns:
         return result
@@ -123,14 +128,14 @@ def median_fill_values(
         for r in rows:
             g = r[group] if group else None
             if r["m"] is not None:
-                result[g][r["column_name"]] = float(r["m"])
+                result.setdefault(g, dict(fallbacks))[r["column_name"]] = float(r["m"])
         return result
     sizes, found = kth_values(long, keys, "value", lower_median_rank)
     for key, n in sizes.items():
         g = key[0] if group else None
         column = key[-1]
         if n:
-            result[g][column] = found[key][lower_median_rank(n)[0]]
+            result.setdefault(g, dict(fallbacks))[column] = found[key][lower_median_rank(n)[0]]
     return result
 
 

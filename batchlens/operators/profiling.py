@@ -147,11 +147,9 @@ def numeric_stats(
     cols = _profiled(df, group, columns)
     numeric = [c for c in numeric_columns(df) if c in cols]
     gcols = _group_cols(group)
-    schema = "column_name string, mean double, stddev double, min double, max double"
     if not numeric:
-        spark = df.sparkSession
-        empty = spark.createDataFrame([], schema)
-        return empty if not group else empty.withColumn(group, F.lit(None).cast("string")).select(group, *empty.columns)
+        schema = (f"`{group}` string, " if group else "") + "column_name string, mean double, stddev double, min double, max double"
+        return df.sparkSession.createDataFrame([], schema)
     aggs = []
     for i, c in enumerate(numeric):
         v = q(c).cast("double")
@@ -260,7 +258,12 @@ def exact_medians(
         return spark.createDataFrame([], schema)
     long = unpivot_numeric(df, group, numeric)
     sizes, found = kth_values(long, [*([group] if group else []), "column_name"], "value", middle_ranks)
-    groups = [r[0] for r in df.select(*gcols).distinct().collect()] if group else [None]
+    if not group:
+        groups = [None]
+    elif columns_by_group is not None:
+        groups = sorted(columns_by_group)
+    else:
+        groups = [r[0] for r in df.select(*gcols).distinct().collect()]
     out = []
     for g in groups:
         for c in numeric:

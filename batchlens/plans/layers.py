@@ -7,6 +7,8 @@ profiles, deduplication).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,9 @@ def silver(batches: Batches, spec: DeliverySpec = DELIVERIES) -> Batches:
     median search reads them instead of recomputing the deduplicating shuffle."""
     group = batches.group
     frame = materialize(cleaned_before_imputation(batches, spec))
-    fills = cleaning.median_fill_values(frame, spec.median_fallbacks, group, spec.median_relative_error)
+    fills = cleaning.median_fill_values(
+        frame, spec.median_fallbacks, group, spec.median_relative_error, groups=batches.periods
+    )
     for period in batches.periods:
         fills.setdefault(period, dict(spec.median_fallbacks))
     frame = cleaning.fill_from_values(frame, fills, group)
@@ -82,6 +86,12 @@ def quarter_label(period: Column) -> Column:
     return F.regexp_extract(F.upper(period), r"(Q[0-9])$", 1)
 
 
+def quarter_of(period: str) -> str:
+    """``quarter_label`` for a period name held on the driver."""
+    found = re.search(r"(Q[0-9])$", period.upper())
+    return found.group(1) if found else ""
+
+
 def gold(silver_batches: Batches, spec: DeliverySpec = DELIVERIES) -> DataFrame:
     """Silver rows of all periods stacked by name, labelled with their quarter (upper case,
     added after lower-casing). Nothing is deduplicated across periods."""

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.operators.periods import union_batches
 from batchlens.operators.profiling import value_stats
 from batchlens.plans import layers
 from batchlens.plans.deliveries import DELIVERIES, DeliverySpec
@@ -84,9 +85,7 @@ def read_silver(spark: SparkSession, layout: Layout, periods, spec: DeliverySpec
     """Silver tables of the periods stacked by name, with each period's columns."""
     frames = {p: spark.read.parquet(f"{layout.silver}/{p}") for p in periods}
     columns = {p: [c for c in f.columns if c != spec.period] for p, f in frames.items()}
-    stacked = None
-    for f in frames.values():
-        stacked = f if stacked is None else stacked.unionByName(f, allowMissingColumns=True)
+    stacked = union_batches(list(frames.values()))
     present = [c for c in spec.columns if any(c in cols for cols in columns.values())]
     extra = [c for c in stacked.columns if c not in present and c != spec.period]
     return Batches(stacked.select(*present, *extra, spec.period), columns, spec.period)

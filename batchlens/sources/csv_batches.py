@@ -5,7 +5,8 @@ same header is read in one scan, its columns named by the cleaned header, so val
 stay under their own header whatever the column order of each file. Quoted fields
 may span lines; an unquoted empty field is NULL and a quoted empty field is empty
 text, so raw values arrive unchanged. Types are then inferred from the text in one
-aggregate pass per load (see ``landing.inferred_types``) and applied per period.
+aggregate pass per period (see ``landing.inferred_types``) and applied when the
+period's table is written: like schema inference, that is two passes over the files.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from batchlens.functions.casts import TYPE_ORDER
 from batchlens.functions.text import clean_header_name
+from batchlens.operators.periods import union_batches
 from batchlens.session import sized_broadcast
 from batchlens.sources import files as fs
 from batchlens.sources import landing
@@ -63,22 +65,11 @@ def read_csv_files(spark: SparkSession, manifest: DataFrame, root: str) -> DataF
         frame = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(paths)
         source = F.substring(F.url_decode(F.col("_metadata.file_path")), len(prefix) + 1, 1 << 30)
         frames.append(frame.withColumn("source_file", source))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
-def period_types(lines: DataFrame, columns: Sequence[str], period: str = "period") -> dict[str, dict[str, str]]:
-    """Inferred type of each column per period (only types reach the driver)."""
-    rows = landing.inferred_types(lines, columns, period).collect()
-    out: dict[str, dict[str, str]] = {}
-    for r in rows:
-        out.setdefault(r[period], {})[r["column_name"]] = r["inferred_type"]
-    return out
+    return union_batches(frames)
 
 
 def widest(types: Sequence[str]) -> str:
+    """The widest of several inferred type names (int < bigint < double < string)."""
     return max(types, key=TYPE_ORDER.index)
 
 
@@ -113,10 +104,10 @@ def load_bronze(
         files = data.where(F.col("period") == period)
         lines = read_csv_files(spark, files, landing_root)
         cols = columns_by_period[period]
-        types = landing.inferred_types(lines, cols, "source_file").groupBy("column_name").agg(
-            F.max(F.array_position(F.array(*[F.lit(t) for t in TYPE_ORDER]), F.col("inferred_type"))).alias("rank")
-        ).collect()
-        type_of = {r["column_name"]: TYPE_ORDER[r["rank"] - 1] for r in types}
+        # One aggregate pass over the period's text finds each column's type; only the
+        # (column, type) pairs reach the driver.
+        inferred = landing.inferred_types(lines.withColumn("period", F.lit(period)), cols, "period").collect()
+        type_of = {r["column_name"]: r["inferred_type"] for r in inferred}
         table = lines.select(
             *[F.col(f"`{c}`").cast(type_of.get(c, "string")).alias(c) for c in cols],
             "source_file",
@@ -131,9 +122,7 @@ def load_bronze(
                 [(f"{landing_root.rstrip('/')}/{p}", f"{archive_root.rstrip('/')}/{p}") for p in consumed],
             )
         written.append(spark.read.parquet(path))
-    out = written[0]
-    for frame in written[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
+    out = union_batches(written)
     common = {}
     for frame in written:
         for f in frame.schema.fields:
@@ -147,8 +136,3 @@ def load_bronze(
 def _header_names(listing: DataFrame, known: Sequence[str]) -> set[str]:
     names = landing.header_fields(landing.data_files(listing)).select("column_name").distinct().collect()
     return {r[0] for r in names} - set(known)
-
-
-def _order(columns: Sequence[str], preferred: Sequence[str]) -> list[str]:
-    rank = {c: i for i, c in enumerate(preferred)}
-    return sorted(columns, key=lambda c: (rank.get(c, len(rank)), list(columns).index(c)))

@@ -194,3 +194,30 @@ def inferred_types(lines: DataFrame, columns: Sequence[str], by: str = "source_f
     return cells.groupBy(by, "column_name").agg(F.max("rank").alias("rank")).select(
         by, "column_name", type_name_of_rank(F.col("rank")).alias("inferred_type")
     )
+
+
+def scan_folder(spark, root: str) -> DataFrame:
+    """A listing of the CSV objects under ``root`` read from the file system: relative
+    ``path``, ``file_name``, ``size_bytes`` and ``modified_at``. File contents are not read.
+
+    Spark's listing already skips names starting with ``_`` or a dot, and empty files;
+    the pattern keeps lower-case ``.csv`` names only. Use a listing table when empty
+    objects must be reported too.
+    """
+    from batchlens.sources.files import qualified
+
+    prefix = qualified(spark, root).rstrip("/") + "/"
+    found = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    relative = F.substring(F.url_decode(F.col("path")), len(prefix) + 1, 1 << 30)
+    return found.select(
+        relative.alias("path"),
+        F.element_at(F.split(relative, "/"), -1).alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    )
