@@ -3,16 +3,19 @@ capture and watermarked window counts; plus the aggregates built on the deduplic
 events (windows, order lifecycles, courier sessions, quality counts, daily load).
 
 Every streaming job runs with a checkpoint folder, so a stopped and restarted job
-resumes where its last committed micro-batch ended. The deduplicating job writes each
-micro-batch into its own ``batch_id`` partition with dynamic partition overwrite, so a
-micro-batch replayed after a failure replaces its own output instead of adding to it.
+resumes where its last committed micro-batch ended. The deduplicating job keeps the ids it
+has seen in the state store and writes each micro-batch into its own ``batch_id``
+partition with dynamic partition overwrite, so a micro-batch replayed after a failure
+replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.window import Window
 
 EVENT_SCHEMA = T.StructType(
@@ -73,29 +76,37 @@ def deduplicate(
 ) -> None:
     """Keep each event id once, as first received, however late it arrives.
 
-    Per micro-batch: the earliest copy of each id, minus ids already written by earlier
-    micro-batches (found by probing the written ids with this batch's ids, broadcast
-    only when a count proves them small), written to the batch's own partition. With
-    ``late_table``, first arrivals whose ingest lags the event by more than
-    ``late_after_seconds`` are also written there, per batch.
+    A stateful operator keyed by event id (``applyInPandasWithState``) remembers which
+    ids it has emitted; within a micro-batch it keeps the copy with the smallest
+    ingest time. The state lives in the checkpointed state store, partitioned by id,
+    so each micro-batch costs in proportion to its own size. Output goes to the
+    micro-batch's own partition; with ``late_table``, first arrivals whose ingest lags
+    the event by more than ``late_after_seconds`` are written there as well.
     """
-    from batchlens.session import sized_broadcast
-    from batchlens.sources.files import exists
+
+    # Defined here so that it travels to the Python workers by value.
+    def earliest_copy(key, frames, state):
+        if state.exists:
+            return
+        state.update((True,))
+        best = None
+        for rows in frames:
+            pick = rows if len(rows) == 1 else rows.loc[[rows["ingest_time"].idxmin()]]
+            if best is None or pick["ingest_time"].iloc[0] < best["ingest_time"].iloc[0]:
+                best = pick
+        if best is not None:
+            yield best
+
+    firsts = stream.groupBy("event_id").applyInPandasWithState(
+        earliest_copy,
+        outputStructType=EVENT_SCHEMA,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = first_arrivals(batch.select(*EVENT_COLUMNS))
-        if exists(spark, table):
-            ids = sized_broadcast(firsts.select("event_id"))
-            seen = (
-                spark.read.parquet(table)
-                .where(F.col(BATCH_ID) < batch_id)
-                .select("event_id")
-                .join(ids, "event_id", "left_semi")
-                .distinct()
-            )
-            firsts = firsts.join(seen, "event_id", "left_anti")
-        out = firsts.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        out = batch.select(*EVENT_COLUMNS).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         out.persist()
         try:
             _write_partition(out, table)
@@ -104,7 +115,7 @@ def deduplicate(
         finally:
             out.unpersist()
 
-    run_to_end(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    run_to_end(firsts.writeStream.foreachBatch(write_batch).outputMode("append"), checkpoint)
 
 
 def _write_partition(df: DataFrame, table: str) -> None:
