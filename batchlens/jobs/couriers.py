@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.jobs.tables import read
-from batchlens.operators.changes import apply_keyed_changes, keyed_changes, scd2_versions
+from batchlens.operators.changes import apply_keyed_changes, keyed_changes, merge_snapshot, scd2_versions
 
 ATTRIBUTES = ["home_city", "vehicle_type", "age", "rating", "status"]
 
@@ -37,7 +37,32 @@ def apply_courier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def courier_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned courier dimension with validity dates and a current flag."""
+    """Versioned courier dimension with validity dates and a current flag, built by merging
+    each snapshot in date order into a dimension table; the whole merge is then run again
+    to show that a rerun with the same snapshots changes nothing."""
+    from batchlens.session import materialize, scratch_path
+    from batchlens.sources.tables import overwrite_table
+
+    snaps, dates = _snapshots(spark, tables_dir)
+    path = scratch_path(spark, "courier_dimension")
+    schema = snaps.select("courier_id", *ATTRIBUTES).schema
+    empty = spark.createDataFrame([], schema).select(
+        "courier_id",
+        F.lit(None).cast("date").alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+        F.lit(None).cast("boolean").alias("is_current"),
+        *ATTRIBUTES,
+    )
+    overwrite_table(empty, path)
+    for _ in range(2):
+        for day in dates:
+            merged = merge_snapshot(spark.read.parquet(path), _snapshot(snaps, day), day, "courier_id", ATTRIBUTES)
+            overwrite_table(materialize(merged), path)
+    return spark.read.parquet(path)
+
+
+def courier_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same dimension computed in one pass over all snapshots (no table)."""
     snaps, dates = _snapshots(spark, tables_dir)
     return scd2_versions(snaps, "courier_id", "snapshot_date", ATTRIBUTES, dates)
 

@@ -145,3 +145,49 @@ def scd2_versions(
         valid_to.isNull().alias("is_current"),
         *attributes,
     )
+
+
+def merge_snapshot(
+    dimension: DataFrame,
+    snapshot: DataFrame,
+    snapshot_date,
+    key: str,
+    attributes: Sequence[str],
+) -> DataFrame:
+    """Merge one dated snapshot into a versioned dimension
+    (``key, valid_from, valid_to, is_current, *attributes``).
+
+    Current versions whose attributes changed, or whose key is missing from the
+    snapshot, are closed at ``snapshot_date``; changed and new keys get a version
+    starting there. A snapshot not newer than the dimension's latest ``valid_from`` is
+    already merged, so the dimension comes back unchanged and reruns are no-ops.
+    One keyed full outer join between the current versions and the snapshot.
+    """
+    day = F.lit(snapshot_date).cast("date")
+    latest = dimension.agg(F.max("valid_from")).first()[0]
+    if latest is not None and latest >= snapshot_date:
+        return dimension
+    snap = snapshot.select(key, *attributes).dropDuplicates()
+    closed = dimension.where(~F.col("is_current"))
+    current = dimension.where(F.col("is_current")).select(
+        key, "valid_from", *[F.col(a).alias(f"__c_{a}") for a in attributes]
+    )
+    new = snap.select(F.col(key).alias("__nk"), *[F.col(a).alias(f"__n_{a}") for a in attributes])
+    joined = current.join(new, current[key] == new["__nk"], "full")
+    in_cur = F.col("valid_from").isNotNull()
+    in_new = F.col("__nk").isNotNull()
+    same = _same([F.col(f"__c_{a}") for a in attributes], [F.col(f"__n_{a}") for a in attributes])
+    kept = joined.where(in_cur & in_new & same).select(
+        key, "valid_from", F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
+        *[F.col(f"__c_{a}").alias(a) for a in attributes],
+    )
+    ended = joined.where(in_cur & ~(in_new & same)).select(
+        key, "valid_from", day.alias("valid_to"), F.lit(False).alias("is_current"),
+        *[F.col(f"__c_{a}").alias(a) for a in attributes],
+    )
+    started = joined.where(in_new & ~(in_cur & same)).select(
+        F.col("__nk").alias(key), day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
+        F.lit(True).alias("is_current"), *[F.col(f"__n_{a}").alias(a) for a in attributes],
+    )
+    columns = [key, "valid_from", "valid_to", "is_current", *attributes]
+    return closed.select(*columns).unionByName(kept).unionByName(ended).unionByName(started)

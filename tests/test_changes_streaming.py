@@ -98,3 +98,20 @@ def test_first_arrivals_and_lifecycle(spark):
     quality = {(r["city"], r["status"]): tuple(r)[2:] for r in se.quality_counts(_events(spark, rows)).collect()}
     assert quality[("urban", "assigned")] == (2, 1, 1, 0)
     assert quality[("metro", "assigned")] == (1, 1, 0, 1)
+
+
+def test_merging_snapshots_one_by_one_equals_the_versions_and_reruns_change_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from batchlens.operators.changes import merge_snapshot
+
+    d1, d2, d3 = dt.date(2026, 3, 31), dt.date(2026, 6, 30), dt.date(2026, 9, 30)
+    rows = [("a", d1, "x"), ("a", d2, "x"), ("a", d3, "y"), ("b", d1, "x"), ("b", d3, "x"), ("c", d2, None)]
+    snaps = spark.createDataFrame(rows, "k string, d date, v string")
+    dim = spark.createDataFrame([], "k string, valid_from date, valid_to date, is_current boolean, v string")
+    for _ in range(2):
+        for day in (d1, d2, d3):
+            snap = snaps.where(F.col("d") == F.lit(day)).select("k", "v")
+            dim = merge_snapshot(dim, snap, day, "k", ATTRS).checkpoint()
+    expected = sorted(tuple(r) for r in scd2_versions(snaps, "k", "d", ATTRS).collect())
+    assert sorted(tuple(r) for r in dim.collect()) == expected
