@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from batchlens.jobs.tables import BRONZE_SQL_CTES, RAW_COLUMNS, landing_batches
 from batchlens.plans import layers, summaries

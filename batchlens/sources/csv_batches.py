@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from batchlens.functions.casts import TYPE_ORDER
 from batchlens.functions.text import clean_header_name
 from batchlens.operators.periods import union_batches
-from batchlens.session import sized_broadcast
 from batchlens.sources import files as fs
 from batchlens.sources import landing
 from batchlens.sources.tables import overwrite_table
