@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from batchlens.functions.text import clean_name_column
-from batchlens.session import sized_broadcast, spread
+from batchlens.session import DEFAULT_BROADCAST_ROWS, spread
 
 
 def is_csv_object(file_name: Column) -> Column:
@@ -129,33 +129,43 @@ class Batches:
 
 
 def columns_by_period(listing: DataFrame, order: Sequence[str]) -> dict[str, list[str]]:
-    """Cleaned header names carried by each period's data files, in ``order``.
-
-    Only distinct (period, name) pairs reach the driver.
-    """
-    pairs = header_fields(data_files(listing)).select("period", "column_name").distinct().collect()
+    """Cleaned header names carried by each period's data files, in ``order``."""
+    return _listing_summary(listing, order)[0]
+
+
+def _listing_summary(listing: DataFrame, order: Sequence[str]) -> tuple[dict[str, list[str]], int]:
+    """Columns per period and the number of data files, from one aggregate over the
+    listing; only one row per period (its distinct column names) reaches the driver."""
+    fields = header_fields(data_files(listing))
+    per_period = fields.groupBy("period").agg(
+        F.array_distinct(F.collect_list("column_name")).alias("columns"),
+        F.countDistinct("path").alias("files"),
+    ).collect()
     rank = {c: i for i, c in enumerate(order)}
     out: dict[str, list[str]] = {}
-    for r in pairs:
-        out.setdefault(r["period"], []).append(r["column_name"])
-    for period, cols in out.items():
+    files = 0
+    for r in per_period:
+        cols = list(r["columns"])
         unknown = [c for c in cols if c not in rank]
         if unknown:
-            raise ValueError(f"period {period} has columns {unknown} that the lines table lacks")
-        out[period] = sorted(cols, key=rank.__getitem__)
-    return out
+            raise ValueError(f"period {r['period']} has columns {unknown} that the lines table lacks")
+        out[r["period"]] = sorted(cols, key=rank.__getitem__)
+        files += r["files"]
+    return out, files
 
 
-def bronze_lines(listing: DataFrame, lines: DataFrame) -> Batches:
+def bronze_lines(listing: DataFrame, lines: DataFrame, max_broadcast_files: int = DEFAULT_BROADCAST_ROWS) -> Batches:
     """Raw lines of every data file with the file's ``period``; values unchanged.
 
-    The listing side (one row per file) is broadcast when a count proves it small;
-    otherwise the join shuffles on the file path.
+    The listing side (one row per data file) is broadcast when its counted size is at
+    most ``max_broadcast_files``; otherwise the join shuffles on the file path.
     """
-    columns = columns_by_period(listing, lines.columns)
+    columns, n_files = _listing_summary(listing, lines.columns)
     if not columns:
         raise ValueError("the landing listing has no data file")
-    files = sized_broadcast(data_files(listing).select(F.col("path").alias("__path"), "period"))
+    files = data_files(listing).select(F.col("path").alias("__path"), "period")
+    if n_files <= max_broadcast_files:
+        files = F.broadcast(files)
     lines = spread(lines)
     frame = lines.join(files, lines["source_file"] == files["__path"]).drop("__path")
     return Batches(frame, columns)
