@@ -10,7 +10,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Optional sign, digits, optional fraction and optional exponent: text read as a decimal.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Decimal or scientific numbers, with or without leading digits, or NaN: text inferred as double.
-FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
+FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$"
 
 
 def int_or_null(col: Column) -> Column:

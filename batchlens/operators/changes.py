@@ -16,6 +16,8 @@ from pyspark.sql.window import Window
 from batchlens.operators.profiling import q
 
 CHANGE_TYPE = "change_type"
+# Largest number of copies of one row expanded by a single generator call.
+COPY_CHUNK = 10_000
 
 
 def multiset_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -41,10 +43,21 @@ def weighted_changes(frame: DataFrame, weight: Column, columns: Sequence[str]) -
     cols = list(columns)
     weighted = frame.select(*[q(c) for c in cols], weight.alias("__d")).where(F.col("__d") != 0)
     net = weighted.groupBy(*[q(c) for c in cols]).agg(F.sum("__d").alias("__n")).where(F.col("__n") != 0)
-    return net.select(
+    # A row with many copies is expanded in chunks of at most COPY_CHUNK copies, and the
+    # chunks are spread over tasks before expansion, so no task emits a hot row's copies alone.
+    chunks = net.select(
+        *[q(c) for c in cols],
+        F.col("__n"),
+        F.explode(F.sequence(F.lit(0), F.floor((F.abs(F.col("__n")) - 1) / COPY_CHUNK).cast("int"))).alias("__chunk"),
+    )
+    chunks = chunks.withColumn(
+        "__size", F.least(F.lit(COPY_CHUNK), F.abs(F.col("__n")) - F.col("__chunk") * COPY_CHUNK).cast("int")
+    )
+    spread_chunks = chunks.repartition(F.col("__chunk"), *[q(c) for c in cols])
+    return spread_chunks.select(
         F.when(F.col("__n") > 0, F.lit("insert")).otherwise(F.lit("delete")).alias(CHANGE_TYPE),
         *[q(c) for c in cols],
-        F.explode(F.array_repeat(F.lit(1), F.abs(F.col("__n")).cast("int"))).alias("__copy"),
+        F.explode(F.array_repeat(F.lit(1), F.col("__size"))).alias("__copy"),
     ).drop("__copy")
 
 

@@ -57,9 +57,13 @@ def append_raw(stream: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
-    """The earliest-ingested copy of each event id within one micro-batch."""
-    first = Window.partitionBy("event_id").orderBy(F.col("ingest_time").asc())
-    return batch.withColumn("__rn", F.row_number().over(first)).where(F.col("__rn") == 1).drop("__rn")
+    """The earliest-ingested copy of each event id: an aggregation with a map-side step,
+    so an id delivered millions of times is folded before the shuffle."""
+    others = [c for c in EVENT_COLUMNS if c != "event_id"]
+    first = F.min_by(F.struct(*[F.col(c) for c in others]), F.col("ingest_time"))
+    return batch.groupBy("event_id").agg(first.alias("__first")).select(
+        "event_id", *[F.col(f"__first.{c}").alias(c) for c in others]
+    )
 
 
 def lag_seconds() -> F.Column:
