@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.session import sized_broadcast
+from batchlens.operators.joins import lookup_join
 
 
 def snapshot_enrich(
@@ -27,8 +27,8 @@ def snapshot_enrich(
 
     Exact repeated snapshot rows count once, and one row per (key, date) is kept, so a
     fact cannot fan out. The snapshot side (one row per entity and date) is broadcast
-    when a count proves it small; otherwise the join shuffles on the entity key and
-    adaptive execution splits a hot entity's partition.
+    when a count proves it small; otherwise the join is salted so a hot entity's facts
+    spread over many tasks (``operators.joins.lookup_join``).
     """
     dates = F.broadcast(period_dates.select(F.col(period).alias("__period"), F.col("as_of").alias("__as_of")))
     wanted = snapshots.join(dates, snapshots[snapshot_date] == dates["__as_of"], "left_semi")
@@ -40,12 +40,11 @@ def snapshot_enrich(
         )
         .dropDuplicates(["__key", "__date"])
     )
-    side = sized_broadcast(side)
     keyed = facts.join(dates, facts[period] == dates["__period"], "left").withColumn(
         "__fact_key",
         F.when(~F.lower(F.col(entity)).isin([v.lower() for v in never_match]), F.lower(F.col(entity))),
     )
-    joined = keyed.join(
-        side, (keyed["__fact_key"] == side["__key"]) & (keyed["__as_of"] == side["__date"]), "left"
+    joined = lookup_join(
+        keyed, side, lambda f, s: (f["__fact_key"] == s["__key"]) & (f["__as_of"] == s["__date"]), "left"
     )
     return joined.select(*facts.columns, *[F.col(f"__a_{a}").alias(a) for a in attributes])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.casts import decimal_or_null
 from batchlens.functions.tokens import is_null_token
 from batchlens.plans.deliveries import DELIVERIES, DeliverySpec
-from batchlens.session import sized_broadcast
+from batchlens.operators.joins import lookup_join
 
 CORRECTED_TEXT = ("time_taken", "road_traffic_density", "city")
 
@@ -57,11 +57,10 @@ def apply_corrections(silver: DataFrame, corrections: DataFrame, spec: DeliveryS
     """Silver rows with deleted orders removed and updated fields replaced; same columns.
 
     The folded corrections are broadcast when a count proves them small; otherwise the
-    join shuffles on the order id and adaptive execution splits the partition of a hot
-    id such as ``unknown``.
+    join is salted so the rows of a hot id such as ``unknown`` spread over many tasks.
     """
-    net = sized_broadcast(net_corrections(corrections, spec))
-    joined = silver.join(net, silver["id"] == net["__id"], "left")
+    net = net_corrections(corrections, spec)
+    joined = lookup_join(silver, net, lambda s, n: s["id"] == n["__id"], "left")
     fields = [f for f in [spec.rating, *CORRECTED_TEXT] if f in silver.columns]
     out = joined.where(F.coalesce(F.col("__deleted"), F.lit(0)) == 0).select(
         *[
