@@ -187,7 +187,7 @@ def order_lifecycle(events: DataFrame) -> DataFrame:
     )
 
 
-def courier_sessions(events: DataFrame, gap_minutes: int = 30, bucket: str = "day") -> DataFrame:
+def courier_sessions(events: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
     """Activity sessions per courier: a session continues while each next event comes at
     most ``gap_minutes`` after the previous one. ``session_end`` is the last event plus the gap.
 
