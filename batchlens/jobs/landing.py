@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import parse_day
-from batchlens.jobs.tables import BRONZE_SQL_CTES, RAW_COLUMNS, landing_batches, read
+from batchlens.jobs.tables import BRONZE_SQL_CTES, NUMERIC_RAW_COLUMNS, RAW_COLUMNS, landing_batches, read
 from batchlens.operators.changes import weighted_changes
 from batchlens.session import sized_broadcast
 from batchlens.sources import landing
@@ -146,3 +146,26 @@ LATE_FILE_ARRIVALS_SQL = f"""WITH {BRONZE_SQL_CTES}, bounds AS (
 )
 SELECT path, period, modified_at, CAST(date_diff('day', last_day, CAST(modified_at AS DATE)) AS INTEGER) AS days_after_period
 FROM bounds WHERE modified_at >= CAST(last_day + INTERVAL 8 DAY AS TIMESTAMP)"""
+
+_TEXT_OF = {
+    c: (f"CASE WHEN isnan(r.{c}) THEN 'NaN' ELSE CAST(r.{c} AS VARCHAR) END" if c in NUMERIC_RAW_COLUMNS else f"CAST(r.{c} AS VARCHAR)")
+    for c in RAW_COLUMNS
+}
+
+INFER_FILE_SCHEMAS_SQL = f"""WITH {BRONZE_SQL_CTES}, {_FIELDS_SQL}, cells AS (
+  SELECT r.source_file, u.column_name, u.v FROM delivery_records r CROSS JOIN LATERAL (VALUES {
+    ", ".join(f"('{c}', {_TEXT_OF[c]})" for c in RAW_COLUMNS)
+  }) AS u(column_name, v)
+), ranks AS (
+  SELECT source_file, column_name, max(CASE
+      WHEN v IS NULL OR v = '' THEN NULL
+      WHEN regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL THEN 0
+      WHEN regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL THEN 1
+      WHEN regexp_full_match(v, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN') THEN 2
+      ELSE 3 END) AS rank
+  FROM cells GROUP BY source_file, column_name
+)
+SELECT f.path, f.position, f.raw_name, f.column_name,
+       coalesce(['int', 'bigint', 'double', 'string'][r.rank + 1], 'string') AS inferred_type
+FROM fields f JOIN data_files d ON d.path = f.path
+LEFT JOIN ranks r ON r.source_file = f.path AND r.column_name = f.column_name"""

@@ -38,6 +38,7 @@ CASES = {
     "csv_manifest": (landing.csv_manifest, landing.CSV_MANIFEST_SQL),
     "normalize_headers": (landing.normalize_headers, landing.NORMALIZE_HEADERS_SQL),
     "header_drift": (landing.header_drift, landing.HEADER_DRIFT_SQL),
+    "infer_file_schemas": (landing.infer_file_schemas, landing.INFER_FILE_SCHEMAS_SQL),
     "out_of_period_rows": (landing.out_of_period_rows, landing.OUT_OF_PERIOD_ROWS_SQL),
     "bronze_change_feed": (landing.bronze_change_feed, landing.BRONZE_CHANGE_FEED_SQL),
     "courier_change_feed": (couriers.courier_change_feed, couriers.COURIER_CHANGE_FEED_SQL),
