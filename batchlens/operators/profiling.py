@@ -317,17 +317,25 @@ def approx_distinct_counts(
     columns_by_group: Mapping[str, Sequence[str]] | None = None,
     rsd: float = 0.01,
 ) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-NULL values per column, in one aggregate."""
+    """HyperLogLog++ estimates of distinct non-NULL values per column.
+
+    Values are unpivoted first, so each aggregation row holds a single sketch however
+    many columns there are.
+    """
     cols = _profiled(df, group, columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     gcols = _group_cols(group)
-    wide = df.groupBy(*gcols).agg(
-        *[F.approx_count_distinct(_as_text(c, types[c]), rsd).alias(f"d{i}") for i, c in enumerate(cols)]
+    cells = df.select(
+        *gcols,
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(c, types[c]).alias("v")) for c in cols])
+        ),
     )
-    rows = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("approx_distinct")) for i, c in enumerate(cols)]
+    return (
+        cells.groupBy(*gcols, "column_name")
+        .agg(F.approx_count_distinct("v", rsd).alias("approx_distinct"))
+        .where(_presence(group, columns_by_group))
     )
-    return wide.select(*gcols, F.inline(rows)).where(_presence(group, columns_by_group))
 
 
 def value_inventory(
