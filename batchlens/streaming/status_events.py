@@ -34,7 +34,7 @@ BATCH_ID = "batch_id"
 STATUS_RANK = {"delivered": 4, "cancelled": 3, "picked_up": 2, "assigned": 1}
 
 
-def event_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, folder: str, files_per_trigger: int = 4) -> DataFrame:
     """Status events arriving as Parquet files in ``folder``, oldest file first."""
     return (
         spark.readStream.schema(EVENT_SCHEMA)
@@ -43,9 +43,20 @@ def event_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -
     )
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop; progress is kept in ``checkpoint``.
+
+    ``state_partitions`` sets how many partitions a stateful query keeps its state in
+    (default: the cluster's cores). It is fixed when the checkpoint is first created;
+    later runs reuse the checkpoint's value.
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
