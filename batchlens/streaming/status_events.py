@@ -3,10 +3,10 @@ capture and watermarked window counts; plus the aggregates built on the deduplic
 events (windows, order lifecycles, courier sessions, quality counts, daily load).
 
 Every streaming job runs with a checkpoint folder, so a stopped and restarted job
-resumes where its last committed micro-batch ended. The deduplicating job keeps the ids it
-has seen in the state store and writes each micro-batch into its own ``batch_id``
-partition with dynamic partition overwrite, so a micro-batch replayed after a failure
-replaces its own output instead of adding to it.
+resumes where its last committed micro-batch ended. The deduplicating job checks new ids
+against the event days they belong to and writes each micro-batch into its own
+(``event_day``, ``batch_id``) partitions with dynamic partition overwrite, so a micro-batch
+replayed after a failure replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.window import Window
 
 EVENT_SCHEMA = T.StructType(
@@ -30,6 +29,7 @@ EVENT_SCHEMA = T.StructType(
 )
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 BATCH_ID = "batch_id"
+EVENT_DAY = "event_day"
 # Ties between events of one order at the same instant rank the later stage first.
 STATUS_RANK = {"delivered": 4, "cancelled": 3, "picked_up": 2, "assigned": 1}
 
@@ -90,53 +90,53 @@ def deduplicate(
 ) -> None:
     """Keep each event id once, as first received, however late it arrives.
 
-    A stateful operator keyed by event id (``applyInPandasWithState``) remembers which
-    ids it has emitted; within a micro-batch it keeps the copy with the smallest
-    ingest time. The state lives in the checkpointed state store, partitioned by id,
-    so each micro-batch costs in proportion to its own size. Output goes to the
-    micro-batch's own partition; with ``late_table``, first arrivals whose ingest lags
-    the event by more than ``late_after_seconds`` are written there as well.
+    Per micro-batch: the earliest copy of each id (an aggregation with a map-side step),
+    minus ids already written by earlier micro-batches. Copies of an event share its
+    event time, so the output is partitioned by event day and the check reads only the
+    days present in the micro-batch: its cost follows the days a batch touches, not the
+    length of the history. Each micro-batch writes its own (day, batch) partitions, so a
+    replay after a failure replaces its own output. With ``late_table``, first arrivals
+    whose ingest lags the event by more than ``late_after_seconds`` are written there too.
     """
-
-    # Defined here so that it travels to the Python workers by value.
-    def earliest_copy(key, frames, state):
-        if state.exists:
-            return
-        state.update((True,))
-        best = None
-        for rows in frames:
-            pick = rows if len(rows) == 1 else rows.loc[[rows["ingest_time"].idxmin()]]
-            if best is None or pick["ingest_time"].iloc[0] < best["ingest_time"].iloc[0]:
-                best = pick
-        if best is not None:
-            yield best
-
-    firsts = stream.groupBy("event_id").applyInPandasWithState(
-        earliest_copy,
-        outputStructType=EVENT_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    from batchlens.session import sized_broadcast
+    from batchlens.sources.files import exists
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(*EVENT_COLUMNS).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        out.persist()
+        spark = batch.sparkSession
+        firsts = first_arrivals(batch.select(*EVENT_COLUMNS)).withColumn(EVENT_DAY, F.to_date("event_time"))
+        firsts.persist()
         try:
+            days = [r[0] for r in firsts.select(EVENT_DAY).distinct().collect()]
+            new = firsts
+            if days and exists(spark, table):
+                seen = (
+                    spark.read.parquet(table)
+                    .where(F.col(EVENT_DAY).isin(days) & (F.col(BATCH_ID) < batch_id))
+                    .select("event_id")
+                    .join(sized_broadcast(firsts.select("event_id")), "event_id", "left_semi")
+                    .distinct()
+                )
+                new = firsts.join(seen, "event_id", "left_anti")
+            out = new.withColumn(BATCH_ID, F.lit(batch_id).cast("int"))
             _write_partition(out, table)
             if late_table:
-                _write_partition(out.where(lag_seconds() > late_after_seconds), late_table)
+                late = out.where(lag_seconds() > late_after_seconds).drop(EVENT_DAY)
+                late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                    BATCH_ID
+                ).parquet(late_table)
         finally:
-            out.unpersist()
+            firsts.unpersist()
 
-    run_to_end(firsts.writeStream.foreachBatch(write_batch).outputMode("append"), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def _write_partition(df: DataFrame, table: str) -> None:
+    # One writer per event day keeps a micro-batch to one file per day it touches.
     (
-        df.write.mode("overwrite")
+        df.repartition(EVENT_DAY)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_ID)
+        .partitionBy(EVENT_DAY, BATCH_ID)
         .parquet(table)
     )
 
