@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by ``sized_broadcast``.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest number of rows a side may have to be broadcast (about 25 MB at 100 bytes a row).
+DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
