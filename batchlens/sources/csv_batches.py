@@ -91,7 +91,7 @@ def load_bronze(
     if not fs.exists(spark, landing_root):
         raise FileNotFoundError(f"landing folder {landing_root} does not exist")
     periods = sorted(r[0] for r in listing.where(F.col("period").isNotNull()).select("period").distinct().collect())
-    data = landing.data_files(listing).select("path", "period", "header")
+    data = landing.period_files(listing).select("path", "period", "header")
     with_data = {r[0] for r in data.select("period").distinct().collect()}
     missing = [p for p in periods if p not in with_data]
     if missing or not periods:

@@ -49,7 +49,7 @@ def arrived_lines(spark: SparkSession, batch: DataFrame, listing: DataFrame, lan
     root = fs.qualified(spark, landing_root).rstrip("/") + "/"
     relative = F.substring(F.url_decode(F.col("path")), len(root) + 1, 1 << 30)
     new = batch.where(F.col("length") > 0).select(relative.alias("path"))
-    manifest = landing.data_files(listing).select("path", "period", "header")
+    manifest = landing.period_files(listing).select("path", "period", "header")
     files = manifest.join(sized_broadcast(new), "path", "left_semi")
     if files.limit(1).count() == 0:
         return None

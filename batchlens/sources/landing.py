@@ -50,6 +50,11 @@ def data_files(listing: DataFrame) -> DataFrame:
     return listing.where(is_data_file(F.col("file_name"), F.col("size_bytes")))
 
 
+def period_files(listing: DataFrame) -> DataFrame:
+    """Data files that belong to a reporting period (a file without one is not loaded)."""
+    return data_files(listing).where(F.col("period").isNotNull())
+
+
 def header_fields(listing: DataFrame) -> DataFrame:
     """One row per header field: ``path``, ``period``, 1-based ``position``, ``raw_name`` and
     the cleaned ``column_name`` (trimmed, lower-cased, each space to ``_``)."""
@@ -136,7 +141,7 @@ def columns_by_period(listing: DataFrame, order: Sequence[str]) -> dict[str, lis
 def _listing_summary(listing: DataFrame, order: Sequence[str]) -> tuple[dict[str, list[str]], int]:
     """Columns per period and the number of data files, from one aggregate over the
     listing; only one row per period (its distinct column names) reaches the driver."""
-    fields = header_fields(data_files(listing))
+    fields = header_fields(period_files(listing))
     per_period = fields.groupBy("period").agg(
         F.array_distinct(F.collect_list("column_name")).alias("columns"),
         F.countDistinct("path").alias("files"),
@@ -163,7 +168,7 @@ def bronze_lines(listing: DataFrame, lines: DataFrame, max_broadcast_files: int
     columns, n_files = _listing_summary(listing, lines.columns)
     if not columns:
         raise ValueError("the landing listing has no data file")
-    files = data_files(listing).select(F.col("path").alias("__path"), "period")
+    files = period_files(listing).select(F.col("path").alias("__path"), "period")
     if n_files <= max_broadcast_files:
         files = F.broadcast(files)
     lines = spread(lines)
