@@ -80,3 +80,25 @@ def test_union_batches_pads_and_reconciles_types(spark):
     rows = sorted(tuple(r) for r in out.select("n", "s", "d", "quarter").collect())
     assert rows == [("1", "x", None, "Q1"), ("7", None, 2.0, "Q2")]
     assert out.where(F.col("quarter") == "Q2").count() == 1
+
+
+def test_csv_manifest_fails_on_an_unexpected_count(spark):
+    import pytest
+
+    from batchlens.sources.landing import csv_manifest, header_collisions
+
+    listing = spark.createDataFrame(
+        [
+            ("l/a.csv", "a.csv", "P1", 10, None, ["A b", "a_b", "c"]),
+            ("l/b.csv", "b.csv", "P1", 0, None, None),
+            ("l/B.CSV", "B.CSV", "P1", 10, None, ["x"]),
+            ("l/_t.csv", "_t.csv", "P1", 10, None, ["x"]),
+        ],
+        "path string, file_name string, period string, size_bytes bigint, modified_at timestamp_ntz, header array<string>",
+    )
+    assert sorted(r["path"] for r in csv_manifest(listing).collect()) == ["l/a.csv", "l/b.csv"]
+    assert csv_manifest(listing, expected=2).count() == 2
+    with pytest.raises(ValueError):
+        csv_manifest(listing, expected=3)
+    flags = {(r["path"], r["position"]): r["collision"] for r in header_collisions(listing).collect()}
+    assert flags[("l/a.csv", 1)] and flags[("l/a.csv", 2)] and not flags[("l/a.csv", 3)]
