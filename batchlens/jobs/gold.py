@@ -16,8 +16,15 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str
 
 
 def gold_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows of both periods labelled with their quarter and stacked by column name."""
-    return gold_rows(spark, tables_dir)[0]
+    """Silver rows of both periods labelled with their quarter and stacked by column name,
+    written as the gold table under a fresh folder of the checkpoint root and read back."""
+    from batchlens.session import scratch_path
+    from batchlens.sources.tables import overwrite_table
+
+    gold = gold_rows(spark, tables_dir)[0]
+    path = scratch_path(spark, "gold")
+    overwrite_table(gold, path)
+    return spark.read.parquet(path).select(*gold.columns)
 
 
 def orders_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:

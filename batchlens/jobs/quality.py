@@ -24,8 +24,21 @@ from batchlens.plans import layers
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiles of the first and second period side by side, with difference and PASS/FAIL."""
-    return layers.validation_report(landing_batches(spark, tables_dir))
+    """Profiles of the first and second period side by side, with difference and PASS/FAIL.
+
+    The report is written as a table (replacing an earlier run) and exported as one CSV
+    file under a fresh folder of the checkpoint root; the rows are read back from the
+    table. A FAIL stops nothing.
+    """
+    from batchlens.plans.medallion import Layout
+    from batchlens.session import scratch_path
+    from batchlens.sources.tables import export_csv, overwrite_table
+
+    layout = Layout(scratch_path(spark, "validation"))
+    overwrite_table(layers.validation_report(landing_batches(spark, tables_dir)), layout.report)
+    report = spark.read.parquet(layout.report)
+    export_csv(report, layout.report_csv)
+    return report
 
 
 def compare_profiles_tolerance(spark: SparkSession, tables_dir: str, tolerance: float = 0.05) -> DataFrame:
