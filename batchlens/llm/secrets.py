@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.llm.tables import written
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -141,7 +143,9 @@ def scan_versions(
     )
     spans = "array<struct<kind: string, start: int, end: int>>"
     keys = versions.select(*key_columns, F.sha2(text, 256).alias("blob"))
-    return keys.join(found.select("blob", ordered.cast(spans).alias("findings")), "blob", "left").select(
+    # From a written table the join reads plain shuffles, which Spark can split at a frequent blob.
+    findings = written(found.select("blob", ordered.cast(spans).alias("findings")), "secret-findings")
+    return keys.join(findings, "blob", "left").select(
         *key_columns, "blob", F.coalesce("findings", F.array().cast(spans)).alias("findings")
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from batchlens.llm.chunk_table import INNER_SPACE, ChunkTable
+from batchlens.llm.tables import written
 from batchlens.llm.text_batches import map_texts
 
 CACHE = "content string, tokenizer string, n_tokens long"
@@ -94,4 +95,5 @@ def count_tokens(
     counted = map_texts(misses, "text", ["content"], setup, "n_tokens long")
     counted.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache_path)
     rows = docs.select(F.col(id_column), content, F.octet_length(text).cast("long").alias("n_bytes"))
-    return rows.join(known(), "content").select(id_column, "n_bytes", "n_tokens")
+    # From a written table the join reads plain shuffles, which Spark can split at a frequent text.
+    return rows.join(written(known(), "token-counts"), "content").select(id_column, "n_bytes", "n_tokens")
