@@ -11,29 +11,29 @@ from typing import Any
 INNER_SPACE = re.compile(r" (?=\S)(?<=\S )")
 
 
-class ChunkTable(dict):
+class ChunkTable:
     """Maps each distinct chunk to its encoding, made on first sight.
 
     Words repeat, so most chunks of a text are already in the table and only new ones go
-    to the tokenizer. The table lives in one task; it starts afresh when the estimated
-    memory of its entries passes ``max_bytes``.
+    to the tokenizer. The table lives in one Python worker; it starts afresh when the
+    estimated memory of its entries passes ``max_bytes``.
     """
 
     ENTRY_BYTES = 250  # dictionary slot, string header and a short encoding
 
     def __init__(self, encode_all: Callable[[list[str]], list[Any]], max_bytes: int = 100 << 20):
-        super().__init__()
         self.encode_all = encode_all
         self.max_bytes = max_bytes
+        self.encoded: dict[str, Any] = {}
         self.used = 0
 
     def look_up(self, chunks: list[str]) -> list[Any]:
         """The encoding of each chunk, in order."""
         if self.used > self.max_bytes:
-            self.clear()
+            self.encoded.clear()
             self.used = 0
-        missing = list(set(chunks).difference(self))
+        missing = list(set(chunks).difference(self.encoded))
         if missing:
-            self.update(zip(missing, self.encode_all(missing)))
+            self.encoded.update(zip(missing, self.encode_all(missing)))
             self.used += sum(map(len, missing)) * 4 + len(missing) * self.ENTRY_BYTES
-        return list(map(self.__getitem__, chunks))
+        return list(map(self.encoded.__getitem__, chunks))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import string
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable
@@ -18,21 +20,46 @@ from batchlens.session import sized_broadcast
 
 ID_BYTES = 4
 ROWS_PER_RANKING = 50_000
+SIGNS = string.punctuation  # of ASCII
+LAST_PLAIN_LETTER = "\u00ff"  # up to here lower-casing and normalisation work on single characters
+WORD_TABLE_BYTES = 40 << 20
+STEM_TABLE_BYTES = 100 << 20
 PLAN = "length int, first long, last long, copies long, sequence long, place int"
 
 
+@functools.lru_cache(maxsize=1)
 def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to token ids (little-endian, four bytes each).
 
-    For tokenizers that drop white space: no token reaches across it, so each distinct
-    word is encoded once.
+    For tokenizers that lower-case, drop white space and part words from signs: no token
+    reaches across those, so each distinct word is encoded once, and a new word whose stem
+    is known in another case or with other signs behind it takes its ids from there. The
+    tables serve all tasks of a worker process.
     """
     tokenizer = load_tokenizer(definition)
-
-    def encode(words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    table = ChunkTable(encode)
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(parts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        together = " ".join(words)
+        special = [a for a in added if a in together or a in together.lower()]
+        stems, signs = [], []
+        for word in words:
+            stem = word.rstrip(SIGNS)
+            plain = stem and stem[-1].isalnum() and (stem.isascii() or max(stem) <= LAST_PLAIN_LETTER)
+            if plain and not (special and any(a in word.lower() for a in special)):
+                stems.append(stem.lower())
+                signs.append(word[len(stem) :])
+            else:  # an unusual word goes whole
+                stems.append(word)
+                signs.append("")
+        return [a + b for a, b in zip(stem_table.look_up(stems), sign_table.look_up(signs))]
+
+    stem_table = ChunkTable(encode, STEM_TABLE_BYTES)
+    sign_table = ChunkTable(encode, WORD_TABLE_BYTES)
+    word_table = ChunkTable(encode_words, WORD_TABLE_BYTES)
 
     def encode_texts(texts: list[str]) -> list[bytes]:
         words: list[str] = []
@@ -40,7 +67,7 @@ def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
         for text in texts:
             words += text.replace("\n", " ").split(" ")
             ends.append(len(words))
-        ids = table.look_up(words)
+        ids = word_table.look_up(words)
         return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
 
     return encode_texts
