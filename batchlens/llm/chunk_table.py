@@ -21,7 +21,7 @@ class ChunkTable:
 
     ENTRY_BYTES = 250  # dictionary slot, string header and a short encoding
 
-    def __init__(self, encode_all: Callable[[list[str]], list[Any]], max_bytes: int = 100 << 20):
+    def __init__(self, encode_all: Callable[[list[str]], list[Any]], max_bytes: int = 80 << 20):
         self.encode_all = encode_all
         self.max_bytes = max_bytes
         self.encoded: dict[str, Any] = {}

@@ -22,8 +22,8 @@ ID_BYTES = 4
 ROWS_PER_RANKING = 50_000
 SIGNS = string.punctuation  # of ASCII
 LAST_PLAIN_LETTER = "\u00ff"  # up to here lower-casing and normalisation work on single characters
-WORD_TABLE_BYTES = 40 << 20
-STEM_TABLE_BYTES = 100 << 20
+WORD_TABLE_BYTES = 20 << 20
+STEM_TABLE_BYTES = 60 << 20
 PLAN = "length int, first long, last long, copies long, sequence long, place int"
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Text handled at a time by a Python worker; a longer single text is handled on its own.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 
 TextFunction = Callable[[list[str]], list[pa.Array]]
 
