@@ -17,7 +17,7 @@ def clean_name_column(col: Column) -> Column:
 
 
 # A delivery time such as ``(min) 24``: the prefix, then whole minutes.
-MINUTES_LABEL = r"^\(min\) *([0-9]+) *$"
+MINUTES_LABEL = r"^\(min\) *([0-9]+) *\z"
 
 
 def minutes_from_label(col: Column) -> Column:
@@ -27,8 +27,8 @@ def minutes_from_label(col: Column) -> Column:
 
 
 # H:MM or HH:MM, and HH:MM:SS, on a 24-hour clock.
-_HOUR_MINUTE = r"^([0-9]|[01][0-9]|2[0-3]):([0-5][0-9])$"
-_HOUR_MINUTE_SECOND = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+_HOUR_MINUTE = r"^([0-9]|[01][0-9]|2[0-3]):([0-5][0-9])\z"
+_HOUR_MINUTE_SECOND = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def seconds_of_day(col: Column) -> Column:
@@ -50,5 +50,5 @@ def parse_day(col: Column) -> Column:
     """A date from ``dd-mm-yyyy`` or ``yyyy-mm-dd`` text (digits exactly so, a real calendar day); else NULL."""
     text = F.trim(col)
     return F.when(
-        text.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(text, "dd-MM-yyyy")
-    ).when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+        text.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), F.try_to_date(text, "dd-MM-yyyy")
+    ).when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))

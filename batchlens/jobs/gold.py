@@ -8,11 +8,14 @@ from batchlens.jobs.tables import BRONZE_SQL_CTES, RAW_COLUMNS, landing_batches
 from batchlens.plans import layers, summaries
 
 
-def gold_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    """Gold rows and the quarter labels of the periods, in period order."""
+def gold_rows(spark: SparkSession, tables_dir: str, impute: bool = True) -> tuple[DataFrame, list[str]]:
+    """Gold rows and the quarter labels of the periods, in period order.
+
+    Without ``impute``, missing ages and ratings stay NULL and nothing runs ahead of the summary.
+    """
     batches = landing_batches(spark, tables_dir)
     labels = [layers.quarter_of(p) for p in batches.periods]
-    return layers.gold(layers.silver(batches)), labels
+    return layers.gold(layers.silver(batches, impute=impute)), labels
 
 
 def gold_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +31,7 @@ def gold_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.orders_by_period(gold_rows(spark, tables_dir)[0])
+    return summaries.orders_by_period(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def rating_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,24 +39,24 @@ def rating_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.orders_by_city(gold_rows(spark, tables_dir)[0])
+    return summaries.orders_by_city(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def orders_by_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.orders_by_traffic(gold_rows(spark, tables_dir)[0])
+    return summaries.orders_by_traffic(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def orders_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.orders_by_vehicle(gold_rows(spark, tables_dir)[0])
+    return summaries.orders_by_vehicle(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def city_period_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gold, labels = gold_rows(spark, tables_dir)
+    gold, labels = gold_rows(spark, tables_dir, impute=False)
     return summaries.city_period_pivot(gold, labels)
 
 
 def orders_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.orders_by_type(gold_rows(spark, tables_dir)[0])
+    return summaries.orders_by_type(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +64,7 @@ def weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_time_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.delivery_time_by_city(gold_rows(spark, tables_dir)[0])
+    return summaries.delivery_time_by_city(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,12 +72,12 @@ def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gold, labels = gold_rows(spark, tables_dir)
+    gold, labels = gold_rows(spark, tables_dir, impute=False)
     return summaries.city_period_change(gold, labels[0], labels[1])
 
 
 def top_couriers_by_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.top_couriers(gold_rows(spark, tables_dir)[0])
+    return summaries.top_couriers(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def courier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,28 +85,28 @@ def courier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def festival_delivery_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gold, labels = gold_rows(spark, tables_dir)
+    gold, labels = gold_rows(spark, tables_dir, impute=False)
     return summaries.festival_delivery_time(gold, labels[0])
 
 
 def traffic_weather_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.traffic_weather_time(gold_rows(spark, tables_dir)[0])
+    return summaries.traffic_weather_time(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def pickup_delay_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.pickup_delay_minutes(gold_rows(spark, tables_dir)[0])
+    return summaries.pickup_delay_minutes(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def order_type_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.order_type_share_by_city(gold_rows(spark, tables_dir)[0])
+    return summaries.order_type_share_by_city(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def approx_time_taken_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.minutes_quantiles(gold_rows(spark, tables_dir)[0])
+    return summaries.minutes_quantiles(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def approx_courier_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.heavy_hitters(gold_rows(spark, tables_dir)[0])
+    return summaries.heavy_hitters(gold_rows(spark, tables_dir, impute=False)[0])
 
 
 def delivery_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -172,12 +172,12 @@ def merge_snapshot(
 
     Current versions whose attributes changed, or whose key is missing from the
     snapshot, are closed at ``snapshot_date``; changed and new keys get a version
-    starting there. A snapshot not newer than the dimension's latest ``valid_from`` is
-    already merged, so the dimension comes back unchanged and reruns are no-ops.
+    starting there. A snapshot not newer than the latest date in the dimension, be it a
+    start or an end, is already merged, so the dimension comes back unchanged and reruns are no-ops.
     One keyed full outer join between the current versions and the snapshot.
     """
     day = F.lit(snapshot_date).cast("date")
-    latest = dimension.agg(F.max("valid_from")).first()[0]
+    latest = dimension.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
     if latest is not None and latest >= snapshot_date:
         return dimension
     snap = snapshot.select(key, *attributes).dropDuplicates()

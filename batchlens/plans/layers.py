@@ -41,9 +41,11 @@ def validation_report(
 ) -> DataFrame:
     """Profile two periods side by side; PASS when a metric's difference is within tolerance.
 
-    Defaults to the first two periods in name order. The report blocks nothing.
+    With just two periods they need no naming. The report blocks nothing.
     """
     periods = batches.periods
+    if len(periods) > 2 and not (left and right):
+        raise ValueError(f"name the two periods to compare among {', '.join(periods)}")
     left = left or periods[0]
     right = right or periods[1]
     return compare_profiles(batch_profiles(batches, spec), batches.group, left, right, tolerance)
@@ -60,18 +62,24 @@ def cleaned_before_imputation(batches: Batches, spec: DeliverySpec = DELIVERIES)
     return cleaning.cast_decimal_or_null(frame, spec.rating, spec.rating_precision, spec.rating_scale)
 
 
-def silver(batches: Batches, spec: DeliverySpec = DELIVERIES) -> Batches:
+def silver(batches: Batches, spec: DeliverySpec = DELIVERIES, impute: bool = True) -> Batches:
     """Silver rows of every period: the cleaning steps in order, then per-period imputation,
     defaults and lower-casing. The deduplicated, cast rows are checkpointed once so the
-    median search reads them instead of recomputing the deduplicating shuffle."""
+    median search reads them instead of recomputing the deduplicating shuffle.
+
+    Summaries that read neither age nor rating can leave out the imputation: the result is
+    then one lazy plan, without a median search or a checkpoint.
+    """
     group = batches.group
-    frame = materialize(cleaned_before_imputation(batches, spec))
-    fills = cleaning.median_fill_values(
-        frame, spec.median_fallbacks, group, spec.median_relative_error, groups=batches.periods
-    )
-    for period in batches.periods:
-        fills.setdefault(period, dict(spec.median_fallbacks))
-    frame = cleaning.fill_from_values(frame, fills, group)
+    frame = cleaned_before_imputation(batches, spec)
+    if impute:
+        frame = materialize(frame)
+        fills = cleaning.median_fill_values(
+            frame, spec.median_fallbacks, group, spec.median_relative_error, groups=batches.periods
+        )
+        for period in batches.periods:
+            fills.setdefault(period, dict(spec.median_fallbacks))
+        frame = cleaning.fill_from_values(frame, fills, group)
     defaults = dict(spec.defaults)
     defaults[spec.order_time] = spec.order_time_filler
     defaults = {c: v for c, v in defaults.items() if c in frame.columns}
@@ -94,7 +102,11 @@ def quarter_of(period: str) -> str:
 
 def gold(silver_batches: Batches, spec: DeliverySpec = DELIVERIES) -> DataFrame:
     """Silver rows of all periods stacked by name, labelled with their quarter (upper case,
-    added after lower-casing). Nothing is deduplicated across periods."""
+    added after lower-casing). Nothing is deduplicated across periods. Raises when two
+    periods, such as the first quarters of two years, would share a label."""
+    labels = [quarter_of(p) for p in silver_batches.periods]
+    if len(set(labels)) < len(labels):
+        raise ValueError(f"periods share a quarter label: {', '.join(silver_batches.periods)}")
     frame = silver_batches.frame
     data = [c for c in frame.columns if c != silver_batches.group]
     return frame.select(*[q(c) for c in data], quarter_label(q(silver_batches.group)).alias(spec.quarter))

@@ -45,17 +45,3 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when an input has fewer splits than the cluster has cores.
-
-    A small table stored as one Parquet row group is scanned by one task, and every
-    per-row step before the first shuffle (unpivots, casts, partial aggregation) would
-    run in that task. Inputs with at least as many splits as cores (any large table)
-    are returned untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

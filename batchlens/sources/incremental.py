@@ -45,10 +45,19 @@ def landing_arrivals(
 
 def arrived_lines(spark: SparkSession, batch: DataFrame, listing: DataFrame, landing_root: str) -> DataFrame | None:
     """Lines (strings under cleaned names, with ``source_file`` and ``period``) of the data
-    files in one micro-batch of ``landing_arrivals``; None when it holds no data file."""
+    files in one micro-batch of ``landing_arrivals``; None when it holds no data file.
+
+    Raises when the listing lacks a data file of the micro-batch, before the checkpoint marks
+    it as consumed, so that a later run with a complete listing loads it.
+    """
     root = fs.qualified(spark, landing_root).rstrip("/") + "/"
     relative = F.substring(F.url_decode(F.col("path")), len(root) + 1, 1 << 30)
     new = batch.where(F.col("length") > 0).select(relative.alias("path"))
+    name = F.element_at(F.split("path", "/"), -1)
+    data_files = new.where(name.endswith(".csv") & ~name.startswith("_") & ~name.startswith("."))
+    unlisted = data_files.join(listing.select("path"), "path", "left_anti")
+    if examples := [r["path"] for r in unlisted.limit(5).collect()]:
+        raise ValueError(f"data files missing from the listing: {', '.join(examples)}")
     manifest = landing.period_files(listing).select("path", "period", "header")
     files = manifest.join(sized_broadcast(new), "path", "left_semi")
     if files.limit(1).count() == 0:

@@ -131,9 +131,9 @@ def deduplicate(
 
 
 def _write_partition(df: DataFrame, table: str) -> None:
-    # One writer per event day keeps a micro-batch to one file per day it touches.
+    # A day's rows go to one writer, so to one file; adaptive execution splits a large day.
     (
-        df.repartition(EVENT_DAY)
+        df.hint("rebalance", F.col(EVENT_DAY))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(EVENT_DAY, BATCH_ID)
@@ -143,7 +143,7 @@ def _write_partition(df: DataFrame, table: str) -> None:
 
 def read_events(spark: SparkSession, table: str) -> DataFrame:
     """A table written by ``deduplicate`` (without its batch column)."""
-    return spark.read.parquet(table).select(*EVENT_COLUMNS)
+    return spark.read.schema(EVENT_SCHEMA).parquet(table)
 
 
 def late_events(events: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
@@ -183,7 +183,7 @@ def order_lifecycle(events: DataFrame) -> DataFrame:
     )
 
     def minutes(a: str, b: str) -> F.Column:
-        return F.timestamp_diff("SECOND", F.col(a), F.col(b)) / F.lit(60.0)
+        return F.timestamp_diff("MICROSECOND", F.col(a), F.col(b)) / F.lit(60e6)
 
     return lifecycle.select(
         "order_id",
@@ -206,19 +206,19 @@ def courier_sessions(events: DataFrame, gap_minutes: int = 30, bucket: str = "ho
     so a courier with a third of all events is spread over many tasks; the slice
     sessions (far fewer rows) are then chained per courier across slice boundaries.
     """
-    gap = gap_minutes * 60
+    gap = gap_minutes * 60_000_000  # microseconds
     rows = events.where(F.col("courier_id").isNotNull()).select(
         "courier_id", "event_time", F.date_trunc(bucket, F.col("event_time")).alias("__slice")
     )
     in_slice = Window.partitionBy("courier_id", "__slice").orderBy("event_time")
-    since_prev = F.timestamp_diff("SECOND", F.lag("event_time").over(in_slice), F.col("event_time"))
+    since_prev = F.timestamp_diff("MICROSECOND", F.lag("event_time").over(in_slice), F.col("event_time"))
     cut = rows.withColumn("__new", F.coalesce(since_prev > gap, F.lit(True)).cast("int"))
     cut = cut.withColumn("__local", F.sum("__new").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = cut.groupBy("courier_id", "__slice", "__local").agg(
         F.min("event_time").alias("__start"), F.max("event_time").alias("__end"), F.count(F.lit(1)).alias("__n")
     )
     chain = Window.partitionBy("courier_id").orderBy("__start")
-    since_piece = F.timestamp_diff("SECOND", F.lag("__end").over(chain), F.col("__start"))
+    since_piece = F.timestamp_diff("MICROSECOND", F.lag("__end").over(chain), F.col("__start"))
     pieces = pieces.withColumn("__brk", F.coalesce(since_piece > gap, F.lit(True)).cast("int"))
     pieces = pieces.withColumn("__sid", F.sum("__brk").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
     return pieces.groupBy("courier_id", "__sid").agg(

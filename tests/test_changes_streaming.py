@@ -115,3 +115,27 @@ def test_merging_snapshots_one_by_one_equals_the_versions_and_reruns_change_noth
             dim = merge_snapshot(dim, snap, day, "k", ATTRS).checkpoint()
     expected = sorted(tuple(r) for r in scd2_versions(snaps, "k", "d", ATTRS).collect())
     assert sorted(tuple(r) for r in dim.collect()) == expected
+
+
+def test_merging_snapshots_again_changes_nothing_when_keys_only_leave(spark):
+    from pyspark.sql import functions as F
+
+    from batchlens.operators.changes import merge_snapshot
+
+    days = [dt.date(2026, 3, 31), dt.date(2026, 6, 30), dt.date(2026, 9, 30)]
+    rows = [(key, day, "x") for i, day in enumerate(days) for key in "abc"[i:]]
+    snaps = spark.createDataFrame(rows, "k string, d date, v string")
+    dim = spark.createDataFrame([], "k string, valid_from date, valid_to date, is_current boolean, v string")
+    seen = []
+    for _ in range(2):
+        for day in days:
+            snap = snaps.where(F.col("d") == F.lit(day)).select("k", "v")
+            dim = merge_snapshot(dim, snap, day, "k", ATTRS).checkpoint()
+        seen.append(sorted(tuple(r) for r in dim.collect()))
+    assert seen[0] == seen[1]
+
+
+def test_a_gap_half_a_second_too_long_starts_a_session(spark):
+    times = [_t(0), _t(30) + dt.timedelta(seconds=0.5)]
+    rows = [(i, "o", "c", "assigned", t, t, "urban") for i, t in enumerate(times)]
+    assert se.courier_sessions(_events(spark, rows)).count() == 2

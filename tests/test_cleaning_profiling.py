@@ -172,3 +172,8 @@ def test_value_stats_count_empty_text_as_missing(spark):
     row = value_stats(df).first()
     assert (row["null_count"], row["distinct_count"], row["rows"]) == (2, 2, 4)
     assert row["uniqueness_pct"] == 50.0
+
+
+def test_lowercase_goes_character_by_character(spark):
+    frame = spark.createDataFrame([("ΟΔΟΣ",)], "v string")
+    assert cleaning.lowercase_strings(frame).first()["v"] == "οδοσ"

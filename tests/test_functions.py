@@ -48,6 +48,12 @@ def test_decimal_or_null_rounds_half_up_and_rejects_junk(spark):
     ]
 
 
+def test_a_final_newline_is_no_part_of_a_number(spark):
+    frame = spark.createDataFrame([("37\n", "4.5\n", "12\n")], "a string, b string, c string")
+    row = frame.select(int_or_null(F.col("a")), decimal_or_null(F.col("b")), text_type_rank(F.col("c"))).first()
+    assert tuple(row) == (None, None, 3)
+
+
 def test_null_tokens_ignore_case_and_padding(spark):
     values = ["NaN", " none ", "NULL", "   ", "", "n/a", "banana", "conditions NaN", "nan "]
     got = [r[0] for r in column(spark, values).select(is_null_token(F.col("v"))).collect()]

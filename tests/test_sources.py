@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from batchlens.operators.periods import tag_period, union_batches
 from batchlens.sources.csv_batches import load_bronze, read_csv_files
+from batchlens.sources.incremental import arrived_lines
 from batchlens.sources.landing import scan_folder
 
 
@@ -102,3 +104,16 @@ def test_csv_manifest_fails_on_an_unexpected_count(spark):
         csv_manifest(listing, expected=3)
     flags = {(r["path"], r["position"]): r["collision"] for r in header_collisions(listing).collect()}
     assert flags[("l/a.csv", 1)] and flags[("l/a.csv", 2)] and not flags[("l/a.csv", 3)]
+
+
+def test_a_data_file_missing_from_the_listing_stops_the_batch(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    listing = spark.createDataFrame(
+        [("q1/a.csv", "a.csv", "2026Q1", 4, ["x"])],
+        "path string, file_name string, period string, size_bytes long, header array<string>",
+    )
+    write(f"{root}/q1/a.csv", "x\n1\n")
+    write(f"{root}/q1/late.csv", "x\n2\n")
+    batch = spark.createDataFrame([(f"file:{root}/q1/late.csv", 4)], "path string, length long")
+    with pytest.raises(ValueError, match="q1/late.csv"):
+        arrived_lines(spark, batch, listing, root)
