@@ -15,7 +15,7 @@ class ChunkTable:
     """Maps each distinct chunk to its encoding, made on first sight.
 
     Words repeat, so most chunks of a text are already in the table and only new ones go
-    to the tokenizer. The table lives in one Python worker; it starts afresh when the
+    to the tokenizer. The table lives in one task; it starts afresh when the
     estimated memory of its entries passes ``max_bytes``.
     """
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import string
 from array import array
 from bisect import bisect_right
@@ -27,14 +26,12 @@ STEM_TABLE_BYTES = 60 << 20
 PLAN = "length int, first long, last long, copies long, sequence long, place int"
 
 
-@functools.lru_cache(maxsize=1)
 def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to token ids (little-endian, four bytes each).
 
     For tokenizers that lower-case, drop white space and part words from signs: no token
     reaches across those, so each distinct word is encoded once, and a new word whose stem
-    is known in another case or with other signs behind it takes its ids from there. The
-    tables serve all tasks of a worker process.
+    is known in another case or with other signs behind it takes its ids from there.
     """
     tokenizer = load_tokenizer(definition)
     added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]

@@ -31,7 +31,6 @@ def keeps_words_apart(processor: SentencePieceProcessor) -> bool:
     return kept and not any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces)
 
 
-@functools.lru_cache(maxsize=1)
 def piece_coder(model: bytes) -> Callable[[list[str]], list[tuple[bytes, str]]]:
     """A function from texts to their ids (native four-byte integers) and the text decoded from them."""
     processor = load_model(model)

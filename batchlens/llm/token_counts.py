@@ -29,7 +29,6 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-@functools.lru_cache(maxsize=1)
 def byte_level_counter(definition: str) -> Callable[[list[str]], list[int]]:
     """A function that counts the tokens of whole texts with a byte-level tokenizer.
 
