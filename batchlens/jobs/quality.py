@@ -71,7 +71,8 @@ def _value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per period and column, null-token spellings included."""
-    return _value_stats(spark, tables_dir).select("period", "column_name", "null_count")
+    nulled = layers.tokens_nulled(landing_batches(spark, tables_dir))
+    return profiling.null_counts(nulled.frame, nulled.group, nulled.data_columns, nulled.columns)
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

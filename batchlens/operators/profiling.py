@@ -91,6 +91,47 @@ def _as_text(name: str, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
+def _every_column(
+    stats: DataFrame,
+    group: str | None,
+    columns: Sequence[str],
+    columns_by_group: Mapping[str, Sequence[str]] | None,
+    empty: Mapping[str, object],
+) -> DataFrame:
+    """``stats`` with one row for each column (of each known group), with the values of
+    ``empty`` where a batch has no rows to aggregate."""
+    spark = stats.sparkSession
+    if not group:
+        known = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    elif columns_by_group is not None:
+        pairs = [(g, c) for g, cols in columns_by_group.items() for c in cols if c in columns]
+        known = spark.createDataFrame(pairs, f"`{group}` string, column_name string")
+    else:
+        return stats
+    joined = known.join(stats, known.columns, "left")
+    return joined.select(*[F.coalesce(q(c), F.lit(empty[c])).alias(c) if c in empty else q(c) for c in stats.columns])
+
+
+def null_counts(
+    df: DataFrame,
+    group: str | None = None,
+    columns: Sequence[str] | None = None,
+    columns_by_group: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Per (group,) column: ``null_count``, the rows whose value is NULL or, in a string
+    column, empty text. One aggregate over all columns, so only counts are shuffled."""
+    cols = _profiled(df, group, columns)
+
+    def missing(name: str) -> Column:
+        blank = isinstance(df.schema[name].dataType, T.StringType)
+        return q(name).isNull() | (q(name) == "") if blank else q(name).isNull()
+
+    wide = df.groupBy(*_group_cols(group)).agg(*[F.count_if(missing(c)).alias(f"n{i}") for i, c in enumerate(cols)])
+    counts = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count")) for i, c in enumerate(cols)]
+    found = wide.select(*_group_cols(group), F.inline(F.array(*counts)))
+    return _every_column(found, group, cols, columns_by_group, {"null_count": 0})
+
+
 def value_stats(
     df: DataFrame,
     group: str | None = None,
@@ -133,7 +174,8 @@ def value_stats(
             "uniqueness_pct"
         ),
     )
-    return out.where(_presence(group, columns_by_group))
+    empty = {"null_count": 0, "distinct_count": 0, "rows": 0, "uniqueness_pct": 0.0}
+    return _every_column(out, group, cols, columns_by_group, empty)
 
 
 def numeric_stats(
@@ -297,17 +339,16 @@ def approx_medians(
     columns_by_group: Mapping[str, Sequence[str]] | None = None,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """An observed value within 1/accuracy rank error of the median, per numeric column, in one pass."""
+    """An observed value within 1/accuracy rank error of the median, per numeric column, in
+    one pass; NULL for a column without a number."""
     cols = _profiled(df, group, columns)
     numeric = [c for c in numeric_columns(df) if c in cols]
     long = unpivot_numeric(df, group, numeric)
-    gcols = _group_cols(group)
-    return (
-        long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-        .groupBy(*gcols, "column_name")
-        .agg(F.percentile_approx("value", 0.5, accuracy).cast("double").alias("approx_median"))
-        .where(_presence(group, columns_by_group))
+    number = F.when(~F.isnan("value"), F.col("value"))
+    medians = long.groupBy(*_group_cols(group), "column_name").agg(
+        F.percentile_approx(number, 0.5, accuracy).cast("double").alias("approx_median")
     )
+    return _every_column(medians, group, numeric, columns_by_group, {})
 
 
 def approx_distinct_counts(

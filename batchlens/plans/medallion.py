@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.periods import union_batches
-from batchlens.operators.profiling import value_stats
+from batchlens.operators.profiling import null_counts
 from batchlens.plans import layers
 from batchlens.plans.deliveries import DELIVERIES, DeliverySpec
 from batchlens.sources.csv_batches import load_bronze
@@ -74,10 +74,7 @@ def write_silver(spark: SparkSession, batches: Batches, layout: Layout, spec: De
         overwrite_table(frame.where(F.col(cleaned.group) == period).select(*cols, cleaned.group), f"{layout.silver}/{period}")
     written = read_silver(spark, layout, cleaned.periods, spec)
     audit_cols = [c for c in written.frame.columns if c != written.group]
-    audit = value_stats(written.frame, written.group, audit_cols, written.columns).select(
-        written.group, "column_name", "null_count"
-    )
-    overwrite_table(audit, layout.audit)
+    overwrite_table(null_counts(written.frame, written.group, audit_cols, written.columns), layout.audit)
     return written
 
 

@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 
 from batchlens.operators import cleaning
 from batchlens.operators.comparison import compare_tables, schema_diff
-from batchlens.operators.profiling import exact_medians, profile_table, row_counts, value_stats
+from batchlens.operators.profiling import (
+    approx_medians,
+    exact_medians,
+    null_counts,
+    profile_table,
+    row_counts,
+    value_stats,
+)
 from batchlens.operators.quantiles import kth_values, lower_median_rank, middle_ranks
 
 
@@ -73,7 +80,25 @@ def test_empty_table_profile_has_zero_uniqueness(spark):
     stats = {r["column_name"]: r for r in value_stats(empty).collect()}
     prof = {(r["metric_name"], r["column_name"]): r["value"] for r in profile_table(empty).collect()}
     assert prof[("row_count", None)] == 0.0
-    assert not stats or all(r["uniqueness_pct"] == 0.0 for r in stats.values())
+    assert {c: (r["rows"], r["uniqueness_pct"]) for c, r in stats.items()} == {"a": (0, 0.0), "n": (0, 0.0)}
+    assert (prof[("distinct_count", "a")], prof[("uniqueness_pct", "n")]) == (0.0, 0.0)
+
+
+def test_batch_without_rows_keeps_its_columns(spark):
+    rows = spark.createDataFrame([("p", 1.0, ""), ("p", float("nan"), "x")], "period string, x double, s string")
+    columns = {"p": ["x", "s"], "empty": ["x"]}
+
+    def found(stats):
+        return {tuple(r) for r in stats.collect()}
+
+    assert found(null_counts(rows, "period", ["x", "s"], columns)) == {("p", "x", 0), ("p", "s", 1), ("empty", "x", 0)}
+    assert found(approx_medians(rows, "period", ["x", "s"], columns)) == {("p", "x", 1.0), ("empty", "x", None)}
+
+
+def test_null_counts_shuffle_no_values(spark):
+    rows = spark.createDataFrame([("p", "a"), ("p", None)], "period string, s string")
+    plan = null_counts(rows, "period")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") == 1 and "hashpartitioning(period" in plan
 
 
 def test_dedup_before_trim_keeps_padded_copies(spark):
