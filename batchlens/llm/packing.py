@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-import string
-from array import array
+import functools
+import json
+import os
+import re
 from bisect import bisect_right
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from batchlens.llm.chunk_table import ChunkTable
 from batchlens.llm.text_batches import map_texts
@@ -19,53 +24,85 @@ from batchlens.session import sized_broadcast
 
 ID_BYTES = 4
 ROWS_PER_RANKING = 50_000
-SIGNS = string.punctuation  # of ASCII
-LAST_PLAIN_LETTER = "\u00ff"  # up to here lower-casing and normalisation work on single characters
-WORD_TABLE_BYTES = 20 << 20
-STEM_TABLE_BYTES = 60 << 20
+# Characters up to U+00FF, lower-cased: what the tokenizer's rules make of them.
+LETTERS = "a-zªµºß-öø-ÿ"
+NUMBERS = "0-9²³¹¼½¾"
+SPACES = r"\t-\r \x85\xa0"
+# A contraction's ending, a word, a single digit, or a run of signs: no token reaches across these.
+PRE_TOKEN = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
+WORD_TABLE_BYTES = 100 << 20
+WORDS_TOGETHER = 200
 PLAN = "length int, first long, last long, copies long, sequence long, place int"
 
 
-def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to token ids (little-endian, four bytes each).
+@functools.lru_cache(maxsize=2)
+def pre_token_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from normalised pre-tokens to their ids, many of them in one call.
 
-    For tokenizers that lower-case, drop white space and part words from signs: no token
-    reaches across those, so each distinct word is encoded once, and a new word whose stem
-    is known in another case or with other signs behind it takes its ids from there.
+    Joined by spaces they go through the tokenizer's vocabulary alone; each one's ids end
+    with a token that carries the vocabulary's end-of-word mark.
     """
-    tokenizer = load_tokenizer(definition)
-    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.normalizer = normalizers.Sequence([])
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+    )
+    mark = tokenizer.model.end_of_word_suffix
+    ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+
+    def encode(words: list[str]) -> list[bytes]:
+        joined = [" ".join(words[i : i + WORDS_TOGETHER]) for i in range(0, len(words), WORDS_TOGETHER)]
+        encoded: list[bytes] = []
+        for line in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(line.ids, dtype="<u4")
+            ends = ((np.flatnonzero(ends_word[ids]) + 1) * ID_BYTES).tolist()
+            packed = ids.tobytes()
+            encoded += [packed[a:b] for a, b in zip([0, *ends], ends)]
+        return encoded
+
+    return encode
+
+
+def word_encoder(definition: str) -> Callable[[list[str]], pa.Array]:
+    """A function from texts to their token ids (binary, four little-endian bytes each).
+
+    For tokenizers that lower-case, drop white space and part words, digits and signs: no
+    token reaches across those. Arrow cuts the texts at spaces and finds the distinct words;
+    Python parts only these and looks their parts up. A word with a character beyond U+00FF
+    or a special token's name stays whole, for the whole tokenizer to encode.
+    """
+    encode_plain = pre_token_encoder(definition)
+    added = [re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]]
+    unusual = re.compile("|".join(["[^\x00-\xff]", *added])).search
+
+    def encode_parts(parts: list[str]) -> list[bytes]:
+        encoded = {}
+        if whole := [p for p in parts if unusual(p)]:
+            found = load_tokenizer(definition).encode_batch_fast(whole, add_special_tokens=False)
+            encoded = {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(whole, found)}
+        plain = [p for p in parts if p not in encoded]
+        encoded.update(zip(plain, encode_plain(plain)))
+        return [encoded[p] for p in parts]
 
-    def encode(parts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    table = ChunkTable(encode_parts, WORD_TABLE_BYTES)
 
     def encode_words(words: list[str]) -> list[bytes]:
-        together = " ".join(words)
-        special = [a for a in added if a in together or a in together.lower()]
-        stems, signs = [], []
-        for word in words:
-            stem = word.rstrip(SIGNS)
-            plain = stem and stem[-1].isalnum() and (stem.isascii() or max(stem) <= LAST_PLAIN_LETTER)
-            if plain and not (special and any(a in word.lower() for a in special)):
-                stems.append(stem.lower())
-                signs.append(word[len(stem) :])
-            else:  # an unusual word goes whole
-                stems.append(word)
-                signs.append("")
-        return [a + b for a, b in zip(stem_table.look_up(stems), sign_table.look_up(signs))]
-
-    stem_table = ChunkTable(encode, STEM_TABLE_BYTES)
-    sign_table = ChunkTable(encode, WORD_TABLE_BYTES)
-    word_table = ChunkTable(encode_words, WORD_TABLE_BYTES)
-
-    def encode_texts(texts: list[str]) -> list[bytes]:
-        words: list[str] = []
+        parts: list[str] = []
         ends = []
-        for text in texts:
-            words += text.replace("\n", " ").split(" ")
-            ends.append(len(words))
-        ids = word_table.look_up(words)
-        return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
+        for word in words:
+            parts += [word] if unusual(word) else PRE_TOKEN.findall(word.lower())
+            ends.append(len(parts))
+        ids = table.look_up(parts)
+        return [ids[a] if b == a + 1 else b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def encode_texts(texts: list[str]) -> pa.Array:
+        lines = pc.replace_substring(pa.array(texts, pa.string()), "\n", " ")
+        words = pc.split_pattern(lines, " ")
+        distinct = words.values.dictionary_encode()
+        ids = pa.array(encode_words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices)), b"")
 
     return encode_texts
 
@@ -89,7 +126,7 @@ def token_pieces(
 
     def setup() -> Callable[[list[str]], list[pa.Array]]:
         encode = word_encoder(shared.value)
-        return lambda texts: [pa.array([ids + end for ids in encode(texts)], pa.binary())]
+        return lambda texts: [pc.binary_join_element_wise(encode(texts), end, b"")]
 
     encoded = map_texts(docs, text_column, keep, setup, "ids binary")
     tokens = (F.octet_length("ids") / ID_BYTES).cast("long")

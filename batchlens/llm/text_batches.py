@@ -45,5 +45,6 @@ def map_texts(
             for part in slices(batch, "__text"):
                 made = handle(pc.fill_null(part.column(texts_at), "").to_pylist())
                 yield pa.RecordBatch.from_arrays(part.columns[:texts_at] + made, names=schema.names)
+        pa.default_memory_pool().release_unused()  # the worker stays, beside later stages
 
     return docs.select(*keep, docs[text_column].alias("__text")).mapInArrow(run, schema)
