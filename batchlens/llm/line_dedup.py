@@ -72,7 +72,8 @@ def remove_spread_lines(
         .groupBy(F.col("row.id").alias("cut_id"), F.col("row.hash").alias("cut_hash"))
         .agg(F.collect_set("position").alias("cut"))
     )
-    packed = docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("content"), row.alias("row"))
+    others = F.struct(*(F.col(c) for c in docs.columns if c != text_column))
+    packed = docs.select(others.alias("doc"), F.col(text_column).alias("content"), row.alias("row"))
     joined = packed.join(
         cut, F.col("row.id").eqNullSafe(F.col("cut_id")) & (F.col("row.hash") == F.col("cut_hash")), "left"
     )

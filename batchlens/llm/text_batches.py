@@ -16,7 +16,7 @@ SLICE_BYTES = 2 << 20
 TextFunction = Callable[[list[str]], list[pa.Array]]
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int | str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` into runs of rows whose texts come to about ``max_bytes``."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // max_bytes
@@ -33,18 +33,19 @@ def map_texts(
 
     ``setup`` runs once per task and returns a function from a list of texts (NULL read as
     empty) to one Arrow array for each of ``fields`` (a DDL string). A kept column may be
-    the text itself.
+    the text itself, which is then sent to Python only once.
     """
     kept = docs.select(*keep).schema.fields
     schema = StructType(kept + StructType.fromDDL(fields).fields)
-    texts_at = len(keep)
+    texts_at = keep.index(text_column) if text_column in keep else len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handle = setup()
         for batch in batches:
-            for part in slices(batch, "__text"):
+            for part in slices(batch, texts_at):
                 made = handle(pc.fill_null(part.column(texts_at), "").to_pylist())
-                yield pa.RecordBatch.from_arrays(part.columns[:texts_at] + made, names=schema.names)
+                yield pa.RecordBatch.from_arrays(part.columns[: len(keep)] + made, names=schema.names)
         pa.default_memory_pool().release_unused()  # the worker stays, beside later stages
 
-    return docs.select(*keep, docs[text_column].alias("__text")).mapInArrow(run, schema)
+    sent = docs.select(*keep) if text_column in keep else docs.select(*keep, docs[text_column].alias("__text"))
+    return sent.mapInArrow(run, schema)

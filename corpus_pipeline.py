@@ -20,25 +20,33 @@ from batchlens.session import scratch_path
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def _unpacked(rows: DataFrame, columns: list[str], text: Column | None = None) -> DataFrame:
-    """The columns packed in ``__doc``, with a new ``text`` and its length where one is given."""
-    new = {} if text is None else {"text": text, "n_chars": F.length(text).cast("long")}
+def _packed(docs: DataFrame, *beside: str) -> DataFrame:
+    """``text`` and the columns ``beside`` it, with all columns but the text in ``__doc``.
+
+    Whatever else a table holds then clashes with no name that an operator adds.
+    """
+    others = F.struct(*(F.col(c) for c in docs.columns if c != "text"))
+    return docs.select(*beside, "text", others.alias("__doc"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The columns packed in ``__doc``, with ``text`` and its length."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select(*(new.get(c, F.col("__doc").getField(c)).alias(c) for c in columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised; those without a letter, NULL texts included, go."""
     model = language_id.train_language_model(docs)
-    packed = docs.select(F.struct("*").alias("__doc"), "text")
-    found = language_id.identify_languages(packed, model, ["__doc"])
+    found = language_id.identify_languages(_packed(docs), model, ["text", "__doc"])
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _unpacked(found.where(known), docs.columns)
+    return _unpacked(found.where(known), docs.columns, F.col("text"))
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document, without the lines that many sources share."""
-    packed = docs.select("doc_id", "text", "source", F.struct("*").alias("__doc"))
-    return _unpacked(line_dedup.remove_spread_lines(packed), docs.columns, F.col("text"))
+    cut = line_dedup.remove_spread_lines(_packed(docs, "doc_id", "source"))
+    return _unpacked(cut, docs.columns, F.col("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,9 +61,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def cut_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document, with the name of its kind in place of each credential."""
-    packed = docs.select(F.struct("*").alias("__doc"), "text")
-    found = secrets.scan_versions(packed, scratch_path(spark, "secret-ledger"), ("__doc",))
-    return _unpacked(found, docs.columns, secrets.redact(F.col("__doc.text"), F.col("findings")))
+    found = secrets.scan_versions(_packed(docs), scratch_path(spark, "secret-ledger"), ("text", "__doc"))
+    return _unpacked(found, docs.columns, secrets.redact(F.col("text"), F.col("findings")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
