@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import functools
 import json
-import os
 import re
 from bisect import bisect_right
 from collections.abc import Callable
@@ -15,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import normalizers, pre_tokenizers
 
 from batchlens.llm.chunk_table import ChunkTable
 from batchlens.llm.text_batches import map_texts
@@ -30,20 +28,18 @@ NUMBERS = "0-9²³¹¼½¾"
 SPACES = r"\t-\r \x85\xa0"
 # A contraction's ending, a word, a single digit, or a run of signs: no token reaches across these.
 PRE_TOKEN = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
-WORD_TABLE_BYTES = 100 << 20
+WORD_TABLE_BYTES = 60 << 20
 WORDS_TOGETHER = 200
 PLAN = "length int, first long, last long, copies long, sequence long, place int"
 
 
-@functools.lru_cache(maxsize=2)
 def pre_token_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """A function from normalised pre-tokens to their ids, many of them in one call.
 
     Joined by spaces they go through the tokenizer's vocabulary alone; each one's ids end
     with a token that carries the vocabulary's end-of-word mark.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer = load_tokenizer(definition)
     tokenizer.normalizer = normalizers.Sequence([])
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
         [pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
@@ -74,13 +70,14 @@ def word_encoder(definition: str) -> Callable[[list[str]], pa.Array]:
     or a special token's name stays whole, for the whole tokenizer to encode.
     """
     encode_plain = pre_token_encoder(definition)
+    whole_tokenizer = load_tokenizer(definition)
     added = [re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]]
     unusual = re.compile("|".join(["[^\x00-\xff]", *added])).search
 
     def encode_parts(parts: list[str]) -> list[bytes]:
         encoded = {}
         if whole := [p for p in parts if unusual(p)]:
-            found = load_tokenizer(definition).encode_batch_fast(whole, add_special_tokens=False)
+            found = whole_tokenizer.encode_batch_fast(whole, add_special_tokens=False)
             encoded = {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(whole, found)}
         plain = [p for p in parts if p not in encoded]
         encoded.update(zip(plain, encode_plain(plain)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +28,14 @@ def slices(batch: pa.RecordBatch, column: int | str, max_bytes: int = SLICE_BYTE
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker stays, beside the JVM's later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame, text_column: str, keep: list[str], setup: Callable[[], TextFunction], fields: str
 ) -> DataFrame:
@@ -39,13 +49,16 @@ def map_texts(
     schema = StructType(kept + StructType.fromDDL(fields).fields)
     texts_at = keep.index(text_column) if text_column in keep else len(keep)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handle = setup()
         for batch in batches:
             for part in slices(batch, texts_at):
                 made = handle(pc.fill_null(part.column(texts_at), "").to_pylist())
                 yield pa.RecordBatch.from_arrays(part.columns[: len(keep)] + made, names=schema.names)
-        pa.default_memory_pool().release_unused()  # the worker stays, beside later stages
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        release_memory()
 
     sent = docs.select(*keep) if text_column in keep else docs.select(*keep, docs[text_column].alias("__text"))
     return sent.mapInArrow(run, schema)

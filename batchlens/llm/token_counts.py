@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 from collections.abc import Callable
@@ -19,7 +18,6 @@ from batchlens.llm.text_batches import map_texts
 CACHE = "content string, tokenizer string, n_tokens long"
 
 
-@functools.lru_cache(maxsize=2)
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a JSON definition, without truncation, padding or threads of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
