@@ -11,6 +11,7 @@ from batchlens.operators.periods import tag_period, union_batches
 from batchlens.sources.csv_batches import load_bronze, read_csv_files
 from batchlens.sources.incremental import arrived_lines
 from batchlens.sources.landing import scan_folder
+from batchlens.sources.tables import overwrite_table, read_table
 
 
 def write(path, text):
@@ -117,3 +118,14 @@ def test_a_data_file_missing_from_the_listing_stops_the_batch(spark, tmp_path):
     batch = spark.createDataFrame([(f"file:{root}/q1/late.csv", 4)], "path string, length long")
     with pytest.raises(ValueError, match="q1/late.csv"):
         arrived_lines(spark, batch, listing, root)
+
+
+def test_named_table_in_a_new_schema_is_replaced_and_read_by_name(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    try:
+        for columns in ("1 AS a", "2 AS a, 'x' AS b"):
+            overwrite_table(spark.sql(f"SELECT {columns}"), path, name="new_layer.some_rows")
+        assert [tuple(r) for r in spark.table("new_layer.some_rows").collect()] == [(2, "x")]
+        assert read_table(spark, path).columns == ["a", "b"]
+    finally:
+        spark.sql("DROP SCHEMA IF EXISTS new_layer CASCADE")
