@@ -22,6 +22,7 @@ from batchlens.llm.tables import written
 from batchlens.llm.text_batches import map_texts
 
 BITS = 64
+ALL_BITS = (1 << BITS) - 1  # makes the XOR of signed integers unsigned, so that bit 63 counts as one bit
 HASH_SEED = 42
 SHINGLES_AT_A_TIME = 1 << 16
 
@@ -57,14 +58,14 @@ def fingerprints(docs: DataFrame, keep: list[str], text_column: str, shingle_wor
 
 
 class BKTree:
-    """Integers by Hamming distance: a node's children are keyed by their distance to it."""
+    """Signed 64-bit integers by Hamming distance: a node's children are keyed by their distance to it."""
 
     def __init__(self, value: int):
         self.root = (value, {})
 
     def add(self, value: int) -> None:
         node = self.root
-        while distance := (node[0] ^ value).bit_count():
+        while distance := ((node[0] ^ value) & ALL_BITS).bit_count():
             child = node[1].get(distance)
             if child is None:
                 node[1][distance] = (value, {})
@@ -77,7 +78,7 @@ class BKTree:
         stack = [self.root]
         while stack:
             member, children = stack.pop()
-            distance = (member ^ value).bit_count()
+            distance = ((member ^ value) & ALL_BITS).bit_count()
             if distance <= radius:
                 yield member
             for edge in range(max(1, distance - radius), distance + radius + 1):
