@@ -10,36 +10,41 @@ from batchlens.session import sized_broadcast
 
 SKETCH_BITS = 10  # HyperLogLog with 1,024 registers: a relative standard error of about 3 %
 SKETCH_ERROR = 0.032
+LONG_LINE_WORDS = 50
 
 
-def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
-    """Every line of at least ``min_chars`` characters: its row, position, site and hash."""
+def _lines(texts: DataFrame, min_chars: int, min_sites: int, min_sites_long: int) -> DataFrame:
+    """Every line of at least ``min_chars`` characters: its row, position, site and hash,
+    and ``needed``, the number of sites that make it boilerplate."""
     split = texts.select("row", "site", F.posexplode(F.split("content", "\n")).alias("position", "line"))
     line = F.trim("line")
-    return split.where(F.length(line) >= min_chars).withColumn("line", F.xxhash64(line))
+    is_long = F.regexp_count(line, F.lit(r"\S+")) > LONG_LINE_WORDS
+    needed = F.when(is_long, min_sites_long).otherwise(min_sites)
+    return split.where(F.length(line) >= min_chars).withColumns({"needed": needed, "line": F.xxhash64(line)})
 
 
-def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of lines found on at least ``min_sites`` distinct sites, with their first place.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Hashes of lines found on at least ``needed`` distinct sites, with their first place.
 
     Each line's sites go into a HyperLogLog sketch; sketches merge as they are aggregated,
     so a line on every page of a hot site costs one small row per task. Lines whose
     estimate lies within three standard errors of the threshold are counted exactly.
     """
-    sketched = lines.groupBy("line").agg(
+    sketched = lines.groupBy("line", "needed").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
         F.min(F.struct("row", "position")).alias("first"),
     )
-    margin = max(1.0, 3 * SKETCH_ERROR * min_sites)
-    candidates = written(sketched.where(F.col("sites") >= min_sites - margin), "line-spread")
-    close = candidates.where(F.col("sites") <= min_sites + margin).select("line")
+    needed = F.col("needed")
+    margin = F.greatest(F.lit(1.0), 3 * SKETCH_ERROR * needed)
+    candidates = written(sketched.where(F.col("sites") >= needed - margin), "line-spread")
+    close = candidates.where(F.col("sites") <= needed + margin).select("line")
     counted = (
         lines.join(sized_broadcast(close), "line")
-        .groupBy("line")
+        .groupBy("line", "needed")
         .agg(F.count_distinct("site").alias("exact"))
-        .where(F.col("exact") >= min_sites)
+        .where(F.col("exact") >= needed)
     )
-    sure = candidates.where(F.col("sites") > min_sites + margin)
+    sure = candidates.where(F.col("sites") > needed + margin)
     return sure.select("line", "first").union(candidates.join(counted, "line", "left_semi").select("line", "first"))
 
 
@@ -50,13 +55,15 @@ def remove_spread_lines(
     site_column: str = "source",
     min_sites: int = 10,
     min_chars: int = 12,
+    min_sites_long: int = 3,
 ) -> DataFrame:
     """All rows and columns of ``docs`` with boilerplate lines cut out of the text, and ``n_removed``.
 
     A line (compared without spaces around it) is boilerplate if it stands on at least
-    ``min_sites`` distinct sites. Its first place, by id and position, keeps it, so nothing
-    vanishes from the corpus; every other copy goes. Lines under ``min_chars`` characters
-    stay, as short ones recur by chance. A NULL text stays NULL, a text may become empty,
+    ``min_sites`` distinct sites. Over 50 words do not recur by chance, so a line that long
+    is boilerplate from ``min_sites_long`` sites on. Its first place, by id and position,
+    keeps it, so nothing vanishes from the corpus; every other copy goes. Lines under
+    ``min_chars`` characters stay, as short ones recur by chance. A NULL text stays NULL, a text may become empty,
     rows without a site share one, and equal rows are edited alike.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -64,8 +71,8 @@ def remove_spread_lines(
     slim = docs.select(
         row.alias("row"), F.coalesce(F.col(site_column).cast("string"), F.lit("")).alias("site"), text.alias("content")
     )
-    lines = _lines(slim, min_chars)
-    spread = written(spread_lines(lines, min_sites), "boilerplate")
+    lines = _lines(slim, min_chars, min_sites, min_sites_long)
+    spread = written(spread_lines(lines), "boilerplate")
     cut = (
         lines.join(sized_broadcast(spread), "line")
         .where(F.struct("row", "position") != F.col("first"))
