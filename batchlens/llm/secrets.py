@@ -34,6 +34,18 @@ class SecretRule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key from its BEGIN to its END line, whatever stands before each line of it (quotes,
+# indents, escaped line ends). Without an END line it goes on over header fields, long runs of
+# base64 and whole lines of base64. Possessive repeats keep long keys off the matcher's stack.
+_GAP = r"(?:\s|\\[nr])++"
+_NEW_LINE = r"(?:\\r)?(?:\\n|\r?\n)[\x20\t]*+"
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{_GAP}[A-Za-z]++-[A-Za-z-]++:[^\r\n\\]*+)*+"
+    rf"(?:{_GAP}[A-Za-z0-9+/=]{{40,}}+|{_NEW_LINE}[A-Za-z0-9+/=]++(?=\s*?(?:[\r\n\\]|\z)))*+)"
+)
+
 RULES = (
     SecretRule(
         "assign",
@@ -44,7 +56,7 @@ RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", min_chars=20),
     # Whole runs only: the look-behind keeps a failed run from being tried again at each digit.
     SecretRule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY, version=2),
     SecretRule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
 )
 
