@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import language_id, line_dedup, near_duplicates, nearest, packing, quality, secrets
+from batchlens.llm import conversation_trie, decontamination, hard_negatives, language_id, line_dedup
+from batchlens.llm import near_duplicates, nearest, packing, quality, secrets
 from batchlens.llm import sentence_pieces, token_counts, url_filters
 from batchlens.llm.tables import written
 from batchlens.session import scratch_path
@@ -134,3 +135,34 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of which benchmark items."""
+    found = decontamination.find_contamination(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), ["doc_id"]
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+        "longest",
+    )
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, each opening with turns of the first one of its hundred."""
+    conversation = F.col("conv_id")
+    taken_over = F.crc32(conversation.cast("string").cast("binary")) % 6
+    turns = table(spark, tables_dir, "conversations")
+    return conversation_trie.prefix_trie(turns, conversation - conversation % 100, taken_over, most_turns=5)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for the positives of every fiftieth vector; every seventh has the next label."""
+    vector, label = F.col("vec_id"), F.col("label")
+    moved = F.when(vector % 7 == 0, (label + 1) % 10).otherwise(label)
+    return hard_negatives.mine_hard_negatives(table(spark, tables_dir, "embeddings"), vector % 50 == 0, moved)

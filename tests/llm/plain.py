@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import xxhash
@@ -104,3 +107,72 @@ def nearest(vectors: dict[int, list[float]], query: int, k: int) -> list[tuple[i
         if i != query:
             scored.append((-float((v * q).sum() / (np.sqrt((v * v).sum()) * np.sqrt((q * q).sum()))), i))
     return [(i, -s) for s, i in sorted(scored)[:k]]
+
+
+def passages(docs: list[tuple], benchmark: list[tuple], window: int) -> dict:
+    """(words, hit words, item names, longest match) of each document by its id."""
+
+    def words(text: str | None) -> list[str]:
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lowered)
+
+    found = {}
+    items = [(name, words(text)) for name, text in benchmark]
+    for key, text in docs:
+        said, hit, names, longest = words(text), set(), set(), 0
+        for name, item in items:
+            least = min(window, len(item))
+            for a in range(len(said)):
+                for b in range(len(item) - least + 1 if item else 0):
+                    size = 0
+                    while said[a + size : a + size + 1] == item[b + size : b + size + 1] != []:
+                        size += 1
+                    if size >= least:
+                        hit |= set(range(a, a + size))
+                        names.add(str(name))
+                        longest = max(longest, size)
+        found[key] = (len(said), sorted(hit), sorted(names), longest)
+    return found
+
+
+def prefix_trie(turns: list[tuple], base: Callable[[int], int], head: Callable[[int], int]) -> list[tuple]:
+    """Every node of the trie over (conversation, turn, role, text) rows, rebuilt in full."""
+    own = defaultdict(list)
+    for c, turn, role, text in turns:
+        own[c].append((turn is not None, turn or 0, role or "", text or ""))
+    said = {c: [(role, text) for _, _, role, text in sorted(rows)] for c, rows in own.items()}
+    members, ends, children = defaultdict(list), defaultdict(list), defaultdict(set)
+    for c, rows in said.items():
+        whole = tuple(said.get(base(c), [])[: head(c)] + rows[head(c) :])
+        ends[whole].append(c)
+        for depth in range(len(whole) + 1):
+            members[whole[:depth]].append(c)
+            if depth:
+                children[whole[: depth - 1]].add(whole[:depth])
+    nodes = []
+    for top, held in members.items():
+        below = [s for s in members if s[: len(top)] == top]
+        saved = sum((len(members[s]) - 1) * len(s[-1][1]) for s in below if s)
+        parent = min(members[top[:-1]]) if top else None
+        ids = hashlib.sha256(",".join(map(str, sorted(ends[top]))).encode()).hexdigest()
+        leaves = sum(not children[s] for s in below)
+        nodes.append((min(held), len(top), parent, len(held), len(children[top]), leaves, saved, ids))
+    return nodes
+
+
+def hard_negatives(rows: list[tuple], anchors: set[int], positives: int, negatives: int) -> list[tuple]:
+    """(anchor, positive, rank, negative, both scores) over (id, label, vector) rows, by comparing all."""
+    sound = []
+    for key, label, vector in rows:
+        if label is not None and vector and all(x is not None and math.isfinite(x) for x in vector):
+            sound.append((key, label, [math.floor(256 * x) for x in vector]))
+    found = []
+    for anchor, own, vector in sound:
+        if anchor not in anchors:
+            continue
+        scored = [(sum(map(int.__mul__, vector, v)), k, label) for k, label, v in sound if k != anchor]
+        scored.sort(key=lambda x: (-x[0], x[1]))
+        for high, positive, _ in [s for s in scored if s[2] == own][:positives]:
+            fits = [s for s in scored if s[2] != own and 50 * high <= 100 * s[0] <= 95 * high]
+            found += [(anchor, positive, i, k, high, low) for i, (low, k, _) in enumerate(fits[:negatives], 1)]
+    return found
