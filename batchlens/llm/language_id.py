@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.text_batches import map_texts, slices
+from batchlens.llm.text_batches import map_texts, release_memory, slices
 
 UNDETERMINED = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 FEATURE_BITS = 16
 NGRAM_SIZES = (2, 3)
 # Odd multipliers that spread neighbouring code points over the hash range.
@@ -114,6 +114,7 @@ def train_language_model(
         yield pa.RecordBatch.from_arrays(
             [pa.array(language), pa.array(feature), pa.array(counts[language, feature])], names=["k", "f", "n"]
         )
+        release_memory()
 
     summed = sample.mapInArrow(count, "k long, f long, n long").groupBy("k", "f").agg(F.sum("n").alias("n"))
     table = summed.toArrow()

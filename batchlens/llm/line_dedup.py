@@ -83,8 +83,10 @@ def remove_spread_lines(
     packed = docs.select(others.alias("doc"), F.col(text_column).alias("content"), row.alias("row"))
     joined = packed.join(
         cut, F.col("row.id").eqNullSafe(F.col("cut_id")) & (F.col("row.hash") == F.col("cut_hash")), "left"
-    )
-    kept = F.filter(F.split("content", "\n"), lambda _, i: ~F.array_contains("cut", i))
+    ).withColumn("lines", F.when(F.col("cut").isNotNull(), F.split("content", "\n")))
+    # array_except looks positions up in a hash set, so that long texts take linear time.
+    positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
+    kept = F.transform(positions, lambda i: F.get(F.col("lines"), i))
     edited = F.when(F.col("cut").isNull(), F.col("content")).otherwise(F.array_join(kept, "\n"))
     columns = [edited.alias(c) if c == text_column else F.col("doc").getField(c).alias(c) for c in docs.columns]
     return joined.select(*columns, F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut")).alias("n_removed"))

@@ -22,6 +22,7 @@ from batchlens.session import sized_broadcast
 
 ID_BYTES = 4
 ROWS_PER_RANKING = 50_000
+TOKENS_PER_RANKING = 8 << 20  # 32 MB of ids
 # Characters up to U+00FF, lower-cased: what the tokenizer's rules make of them.
 LETTERS = "a-zªµºß-öø-ÿ"
 NUMBERS = "0-9²³¹¼½¾"
@@ -175,12 +176,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     ``pieces`` needs a column ``length`` from 1 to ``capacity`` and is read three times, so
     pass a written table. The driver gets one count per length and plans on those. Pieces
     are then ranked within their length and join the plan on that rank. Frequent lengths are
-    ranked in shares of about ``ROWS_PER_RANKING`` rows, so none ends up in one task.
+    ranked in shares of about ``ROWS_PER_RANKING`` rows, fewer of long ones, so a task sorts
+    about ``TOKENS_PER_RANKING`` tokens at most.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = spark.createDataFrame(plan_sequences(counts, capacity), PLAN)
-    shares = spark.createDataFrame([(k, -(-n // ROWS_PER_RANKING)) for k, n in counts.items()], "length int, shares long")
+    shares = spark.createDataFrame(
+        [(k, 1 + max(n // ROWS_PER_RANKING, n * k // TOKENS_PER_RANKING)) for k, n in counts.items()],
+        "length int, shares long",
+    )
 
     columns = pieces.columns
     packed = pieces.select(F.struct("*").alias("row"), F.col("length").cast("int").alias("length"))

@@ -8,6 +8,7 @@ every path (document, file, commit) that holds the blob. All of it is DataFrame
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,32 @@ LEDGER = (
 SPANS = "array<struct<rule: string, kind: string, start: int, end: int>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _fold_in_runs(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What a fold from the left makes of each run of ``items``, as an array of states.
+
+    ``step(at, run)`` folds one run, starting where the one before ended, and returns
+    a struct with a field ``at``. Appending to an array copies it, so that one fold over all
+    items would take quadratic time; with runs of about the square root of their number, both
+    the arrays within a run and the array of runs stay short.
+    """
+
+    def fold(items: Column) -> Column:
+        size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(items))).cast("int"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(items)), size)
+        return F.aggregate(
+            firsts,
+            F.array(start),
+            lambda done, first: F.concat(done, F.array(step(F.element_at(done, -1)["at"], F.slice(items, first, size)))),
+        )
+
+    return _once(items, fold)
+
+
 def _rule_findings(text: Column, rule: SecretRule) -> Column:
     """Spans (code points, end exclusive) of the leftmost non-overlapping matches of a rule.
 
@@ -91,8 +118,11 @@ def _rule_findings(text: Column, rule: SecretRule) -> Column:
         spans = F.when(step["v"] >= rule.min_chars, F.concat(done["spans"], F.array(found))).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.cast(SPANS).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(steps, nothing, add, lambda done: done["spans"])
+    def state(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans"))
+
+    runs = _fold_in_runs(steps, state(F.lit(0)), lambda at, run: F.aggregate(run, state(at), add))
+    spans = F.flatten(runs["spans"])
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -150,9 +180,11 @@ def scan_versions(
             x["kind"].alias("kind"),
         ),
     )
-    ordered = F.transform(
-        F.array_sort(F.array_distinct(placed)), lambda x: F.struct(x["kind"], x["start"], x["end"])
+    # Repeats are neighbours once sorted; array_distinct would compare every two structs.
+    distinct = _once(
+        F.array_sort(placed), lambda all_: F.filter(all_, lambda x, i: ~x.eqNullSafe(F.get(all_, i - F.lit(1))))
     )
+    ordered = F.transform(distinct, lambda x: F.struct(x["kind"], x["start"], x["end"]))
     spans = "array<struct<kind: string, start: int, end: int>>"
     keys = versions.select(*key_columns, F.sha2(text, 256).alias("blob"))
     # From a written table the join reads plain shuffles, which Spark can split at a frequent blob.
@@ -165,14 +197,27 @@ def scan_versions(
 def redact(text: Column, findings: Column) -> Column:
     """``text`` with every span of ``findings`` replaced by ``<kind>``; overlapping spans merge into the first."""
 
+    def state(at: Column, origin: Column, rest: Column) -> Column:
+        parts = F.array().cast("array<string>").alias("parts")
+        return F.struct(at.alias("at"), origin.alias("origin"), rest.alias("rest"), parts)
+
     def cut(done: Column, span: Column) -> Column:
-        before = text.substr(done["at"] + 1, span["start"] - done["at"])
+        before = done["rest"].substr(done["at"] - done["origin"] + 1, span["start"] - done["at"])
         fresh = span["start"] >= done["at"]
-        out = F.when(fresh, F.concat(done["out"], before, F.lit("<"), span["kind"], F.lit(">"))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(
-        findings, start, cut, lambda done: F.concat(done["out"], text.substr(done["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(findings) > 0, rest).otherwise(text)
+        new = F.array(before, F.concat(F.lit("<"), span["kind"], F.lit(">")))
+        parts = F.when(fresh, F.concat(done["parts"], new)).otherwise(done["parts"])
+        at = F.greatest(done["at"], span["end"])
+        return F.struct(at.alias("at"), done["origin"].alias("origin"), done["rest"].alias("rest"), parts.alias("parts"))
+
+    def cut_run(at: Column, run: Column) -> Column:
+        # A run of spans is cut out of its own stretch of the text, as every cut counts characters from the start.
+        stretch = text.substr(at + 1, F.greatest(F.lit(0), F.element_at(run, -1)["start"] - at))
+        cut_text = F.aggregate(run, state(at, at, stretch), cut)
+        return _once(cut_text, lambda done: F.struct(done["at"].alias("at"), F.array_join(done["parts"], "").alias("text")))
+
+    def join(runs: Column) -> Column:
+        rest = text.substr(F.element_at(runs, -1)["at"] + 1, F.length(text))
+        return F.concat(F.array_join(runs["text"], ""), rest)
+
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.when(F.size(findings) > 0, _once(_fold_in_runs(findings, nothing, cut_run), join)).otherwise(text)
