@@ -36,8 +36,13 @@ def _unpacked(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language is recognised; those without a letter, NULL texts included, go."""
+    """Documents whose language is recognised; those without a letter, NULL texts included, go.
+
+    Where no document names its language, there is nothing to learn from and all with letters stay.
+    """
     model = language_id.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(_packed(docs), model, ["text", "__doc"])
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unpacked(found.where(known), docs.columns, F.col("text"))
