@@ -63,15 +63,39 @@ class Layout:
         return self.path("gold")
 
 
-def write_silver(spark: SparkSession, batches: Batches, layout: Layout, spec: DeliverySpec = DELIVERIES) -> Batches:
+@dataclass(frozen=True)
+class LayerNames:
+    """Catalog names of the layers' tables; bronze and silver have one per period, in their order."""
+
+    bronze: tuple[str, ...] = ()
+    silver: tuple[str, ...] = ()
+    report: str | None = None
+    gold: str | None = None
+
+    @property
+    def all(self) -> list[str]:
+        return [*self.bronze, *self.silver, *filter(None, (self.report, self.gold))]
+
+
+TWO_QUARTERS = LayerNames(
+    ("bronze.file1", "bronze.file2"),
+    ("silver.file1", "silver.file2"),
+    "validation.report_table",
+    "gold.merged_table_of_quarter1_and_quarter2",
+)
+
+
+def write_silver(
+    spark: SparkSession, batches: Batches, layout: Layout, spec: DeliverySpec = DELIVERIES, names: tuple[str, ...] = ()
+) -> Batches:
     """Clean every period into ``silver/<period>`` (the period's own columns plus
     ``period``), write the NULL audit and the quarantined lines; returns the written rows."""
     overwrite_table(layers.invalid_lines(batches, spec), layout.quarantine)
     cleaned = layers.silver(batches, spec)
     frame = cleaned.frame
-    for period in cleaned.periods:
-        cols = cleaned.columns[period]
-        overwrite_table(frame.where(F.col(cleaned.group) == period).select(*cols, cleaned.group), f"{layout.silver}/{period}")
+    for number, period in enumerate(cleaned.periods):
+        rows = frame.where(F.col(cleaned.group) == period).select(*cleaned.columns[period], cleaned.group)
+        overwrite_table(rows, f"{layout.silver}/{period}", name=names[number] if names else None)
     written = read_silver(spark, layout, cleaned.periods, spec)
     audit_cols = [c for c in written.frame.columns if c != written.group]
     overwrite_table(null_counts(written.frame, written.group, audit_cols, written.columns), layout.audit)
@@ -91,19 +115,22 @@ def read_silver(spark: SparkSession, layout: Layout, periods, spec: DeliverySpec
 def run_medallion(
     spark: SparkSession,
     landing_root: str,
-    listing: DataFrame,
     output_root: str,
     spec: DeliverySpec = DELIVERIES,
     gold_partitioned: bool = False,
+    names: LayerNames | None = None,
 ) -> DataFrame:
     """Bronze, validation report, silver and gold in order, each written before the next
-    reads it; returns the gold rows read back. The report's statuses block nothing."""
-    layout = Layout(output_root)
-    bronze = load_bronze(spark, landing_root, listing, layout.bronze, layout.archive, spec.columns)
+    reads it; returns the gold rows read back. The report's statuses block nothing.
+
+    With ``names``, every layer's tables can be queried by those names afterwards.
+    """
+    layout, names = Layout(output_root), names or LayerNames()
+    bronze = load_bronze(spark, landing_root, layout.bronze, layout.archive, spec.columns, names.bronze)
     report = layers.validation_report(bronze, spec=spec)
-    overwrite_table(report, layout.report)
+    overwrite_table(report, layout.report, name=names.report)
     export_csv(spark.read.parquet(layout.report), layout.report_csv)
-    silver = write_silver(spark, bronze, layout, spec)
+    silver = write_silver(spark, bronze, layout, spec, names.silver)
     gold = layers.gold(silver, spec)
-    overwrite_table(gold, layout.gold, partition_by=[spec.quarter] if gold_partitioned else ())
+    overwrite_table(gold, layout.gold, partition_by=[spec.quarter] if gold_partitioned else (), name=names.gold)
     return spark.read.parquet(layout.gold).select(*gold.columns)

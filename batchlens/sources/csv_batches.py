@@ -11,6 +11,8 @@ period's table is written: like schema inference, that is two passes over the fi
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,37 @@ def cleaned_names(header: Sequence[str]) -> list[str]:
     return names
 
 
+def with_headers(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """``files`` (rows of a listing) with the ``header`` that each file itself begins with.
+
+    One row per file reaches the driver, which reads the first line of each.
+    """
+    rows = files.drop("header").collect()
+    records = fs.first_records(spark, [f"{root.rstrip('/')}/{r['path']}" for r in rows])
+    headers = [next(csv.reader([record]), []) for record in records]
+    schema = T.StructType([*files.drop("header").schema.fields, T.StructField("header", T.ArrayType(T.StringType()))])
+    return spark.createDataFrame([(*row, header) for row, header in zip(rows, headers)], schema)
+
+
+def find_data_files(spark: SparkSession, root: str) -> DataFrame:
+    """The data files under ``root`` with period, size, arrival time and header.
+
+    Raises when the folder is missing or holds a data file outside the folders of the
+    periods, or when a period's folder has no data file.
+    """
+    if not fs.exists(spark, root):
+        raise FileNotFoundError(f"landing folder {root} does not exist")
+    found = with_headers(spark, landing.data_files(landing.scan_folder(spark, root)), root)
+    if stray := [r["path"] for r in found.where(F.col("period").isNull()).limit(5).collect()]:
+        raise ValueError(f"data files in no period's folder: {', '.join(stray)}")
+    named = {f.rpartition("/")[2].upper() for f in fs.folders(spark, root)}
+    with_data = {r[0] for r in found.select("period").distinct().collect()}
+    empty = sorted(p for p in named - with_data if re.fullmatch(r"[0-9]{4}Q[1-4]", p))
+    if empty or not with_data:
+        raise ValueError(f"periods without a data file: {', '.join(empty) or 'no period at all'}")
+    return found
+
+
 def read_csv_files(spark: SparkSession, manifest: DataFrame, root: str) -> DataFrame:
     """Every line of the manifest's files as strings under cleaned header names, plus
     ``source_file`` (the manifest path). ``manifest`` has ``path`` (relative to ``root``)
@@ -75,31 +108,29 @@ def widest(types: Sequence[str]) -> str:
 def load_bronze(
     spark: SparkSession,
     landing_root: str,
-    listing: DataFrame,
     bronze_root: str,
     archive_root: str | None = None,
     column_order: Sequence[str] = (),
+    names: Sequence[str] = (),
 ) -> landing.Batches:
     """Load each period's data files into ``<bronze_root>/<period>``, replacing rows and
     schema, then move the loaded files under ``archive_root``; returns the stacked
     bronze rows with ``period`` (in common types) and the columns of each period.
 
-    Fails before any write when the landing folder is missing or a period of the
-    listing has no data file. Only files that were loaded are archived, each after its
-    period's table is written.
+    The folder is all it takes: files are found in it, periods come from its folders and
+    column names from the files' own headers. Fails before any write when the folder is
+    missing or a period has no data file. Only files that were loaded are archived, each after
+    its period's table is written. With ``names``, the periods' tables are registered under
+    them, in the order of the periods.
     """
-    if not fs.exists(spark, landing_root):
-        raise FileNotFoundError(f"landing folder {landing_root} does not exist")
-    periods = sorted(r[0] for r in listing.where(F.col("period").isNotNull()).select("period").distinct().collect())
-    data = landing.period_files(listing).select("path", "period", "header")
-    with_data = {r[0] for r in data.select("period").distinct().collect()}
-    missing = [p for p in periods if p not in with_data]
-    if missing or not periods:
-        raise ValueError(f"periods without a data file: {missing or 'no period at all'}")
+    data = find_data_files(spark, landing_root)
+    periods = sorted(r[0] for r in data.select("period").distinct().collect())
+    if names and len(names) != len(periods):
+        raise ValueError(f"{len(names)} table names for the periods {', '.join(periods)}")
     order = list(column_order)
-    columns_by_period = landing.columns_by_period(listing, order + sorted(_header_names(listing, order)))
+    columns_by_period = landing.columns_by_period(data, order + sorted(_header_names(data, order)))
     written = []
-    for period in periods:
+    for number, period in enumerate(periods):
         files = data.where(F.col("period") == period)
         lines = read_csv_files(spark, files, landing_root)
         cols = columns_by_period[period]
@@ -113,7 +144,7 @@ def load_bronze(
             F.lit(period).alias("period"),
         )
         path = f"{bronze_root.rstrip('/')}/{period}"
-        overwrite_table(table, path)
+        overwrite_table(table, path, name=names[number] if names else None)
         if archive_root:
             consumed = [r[0] for r in files.select("path").collect()]
             fs.move_files(
@@ -132,6 +163,6 @@ def load_bronze(
     return landing.Batches(frame, columns_by_period)
 
 
-def _header_names(listing: DataFrame, known: Sequence[str]) -> set[str]:
-    names = landing.header_fields(landing.data_files(listing)).select("column_name").distinct().collect()
+def _header_names(files: DataFrame, known: Sequence[str]) -> set[str]:
+    names = landing.header_fields(files).select("column_name").distinct().collect()
     return {r[0] for r in names} - set(known)

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.plans.deliveries import DELIVERIES, DeliverySpec
-from batchlens.session import sized_broadcast
 from batchlens.sources import files as fs
 from batchlens.sources import landing
-from batchlens.sources.csv_batches import read_csv_files
+from batchlens.sources.csv_batches import read_csv_files, with_headers
 
 BATCH_ID = "batch_id"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -43,30 +42,27 @@ def landing_arrivals(
     return reader.load(landing_root).select("path", "length")
 
 
-def arrived_lines(spark: SparkSession, batch: DataFrame, listing: DataFrame, landing_root: str) -> DataFrame | None:
-    """Lines (strings under cleaned names, with ``source_file`` and ``period``) of the data
-    files in one micro-batch of ``landing_arrivals``; None when it holds no data file.
+def arrived_files(spark: SparkSession, batch: DataFrame, landing_root: str) -> DataFrame:
+    """Path, period and header of the data files in one micro-batch of ``landing_arrivals``.
 
-    Raises when the listing lacks a data file of the micro-batch, before the checkpoint marks
-    it as consumed, so that a later run with a complete listing loads it.
+    Raises when one lies in no period's folder, before the checkpoint marks it as consumed.
     """
     root = fs.qualified(spark, landing_root).rstrip("/") + "/"
     relative = F.substring(F.url_decode(F.col("path")), len(root) + 1, 1 << 30)
-    new = batch.where(F.col("length") > 0).select(relative.alias("path"))
-    name = F.element_at(F.split("path", "/"), -1)
-    data_files = new.where(name.endswith(".csv") & ~name.startswith("_") & ~name.startswith("."))
-    unlisted = data_files.join(listing.select("path"), "path", "left_anti")
-    if examples := [r["path"] for r in unlisted.limit(5).collect()]:
-        raise ValueError(f"data files missing from the listing: {', '.join(examples)}")
-    manifest = landing.period_files(listing).select("path", "period", "header")
-    files = manifest.join(sized_broadcast(new), "path", "left_semi")
-    if files.limit(1).count() == 0:
-        return None
+    new = batch.select(relative.alias("path"), F.col("length").alias("size_bytes")).select(
+        "path", landing.period_of_path(F.col("path")).alias("period"), "size_bytes",
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+    )
+    files = with_headers(spark, landing.data_files(new), landing_root)
+    if stray := [r["path"] for r in files.where(F.col("period").isNull()).limit(5).collect()]:
+        raise ValueError(f"data files in no period's folder: {', '.join(stray)}")
+    return files
+
+
+def arrived_lines(spark: SparkSession, files: DataFrame, landing_root: str) -> DataFrame:
+    """Lines of ``arrived_files`` (strings under cleaned names) with ``source_file`` and ``period``."""
     lines = read_csv_files(spark, files, landing_root)
-    return lines.join(
-        sized_broadcast(files.select(F.col("path").alias("__path"), "period")),
-        F.col("source_file") == F.col("__path"),
-    ).drop("__path")
+    return lines.withColumn("period", landing.period_of_path(F.col("source_file")))
 
 
 def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
@@ -97,23 +93,20 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 def ingest_new_files(
     spark: SparkSession,
     landing_root: str,
-    listing: DataFrame,
     table: str,
     checkpoint: str,
     archive_root: str | None = None,
     spec: DeliverySpec = DELIVERIES,
     files_per_trigger: int = 10,
 ) -> None:
-    """Append the lines of every data file not consumed before, then stop.
-
-    ``listing`` gives each file's header and period (paths relative to ``landing_root``).
-    """
+    """Append the lines of every data file not consumed before, then stop."""
     columns = list(spec.columns)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = arrived_lines(spark, batch, listing, landing_root)
-        if lines is None:
+        files = arrived_files(spark, batch, landing_root)
+        if files.isEmpty():
             return
+        lines = arrived_lines(spark, files, landing_root)
         typed = lines.select(
             *[
                 (F.col(f"`{c}`") if c in lines.columns else F.lit(None))

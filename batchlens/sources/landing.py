@@ -175,6 +175,12 @@ def bronze_lines(listing: DataFrame, lines: DataFrame, max_broadcast_files: int
     return Batches(frame, columns)
 
 
+def period_of_path(path: Column) -> Column:
+    """``2026Q1`` for a file in a folder named ``2026q1``; NULL when no folder names a quarter."""
+    found = F.regexp_extract(path, r"(?i)(?:^|/)([0-9]{4}q[1-4])/", 1)
+    return F.upper(F.nullif(found, F.lit("")))
+
+
 def period_bounds(period: Column) -> tuple[Column, Column]:
     """First and last day of a quarter named like ``2026Q1``."""
     year = F.substring(period, 1, 4).cast("int")
@@ -212,7 +218,8 @@ def inferred_types(lines: DataFrame, columns: Sequence[str], by: str = "source_f
 
 def scan_folder(spark, root: str) -> DataFrame:
     """A listing of the CSV objects under ``root`` read from the file system: relative
-    ``path``, ``file_name``, ``size_bytes`` and ``modified_at``. File contents are not read.
+    ``path``, ``file_name``, ``period``, ``size_bytes`` and ``modified_at``. File contents are
+    not read; the period is the one that a folder on the way to the file is named after.
 
     Spark's listing already skips names starting with ``_`` or a dot, and empty files;
     the pattern keeps lower-case ``.csv`` names only. Use a listing table when empty
@@ -232,6 +239,7 @@ def scan_folder(spark, root: str) -> DataFrame:
     return found.select(
         relative.alias("path"),
         F.element_at(F.split(relative, "/"), -1).alias("file_name"),
+        period_of_path(relative).alias("period"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )

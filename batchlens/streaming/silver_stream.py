@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from batchlens.plans import layers
 from batchlens.plans.deliveries import DELIVERIES, DeliverySpec
 from batchlens.sources import landing
-from batchlens.sources.incremental import arrived_lines, landing_arrivals, run_available, write_batch_partition
+from batchlens.sources.incremental import arrived_files, arrived_lines, landing_arrivals, run_available, write_batch_partition
 
 
 def stream_silver(
     spark: SparkSession,
     landing_root: str,
-    listing: DataFrame,
     table: str,
     checkpoint: str,
     archive_root: str | None = None,
@@ -29,18 +28,19 @@ def stream_silver(
     files_per_trigger: int = 10,
 ) -> None:
     """Clean the lines of newly arrived files into silver rows and append them, then stop."""
-    header_columns = landing.columns_by_period(listing, list(spec.columns) + ["source_file"])
     silver_columns = list(spec.columns)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = arrived_lines(spark, batch, listing, landing_root)
-        if lines is None:
+        files = arrived_files(spark, batch, landing_root)
+        if files.isEmpty():
             return
+        lines = arrived_lines(spark, files, landing_root)
         present = [c for c in spec.columns if c in lines.columns]
-        periods = [r[0] for r in lines.select("period").distinct().collect()]
+        others = [c for c in lines.columns if c not in present]
+        headers = landing.columns_by_period(files, present + others)
         batches = landing.Batches(
             lines.select(*present, "source_file", "period"),
-            {p: [c for c in header_columns[p] if c in present] for p in periods},
+            {period: [c for c in columns if c in present] for period, columns in headers.items()},
         )
         cleaned = layers.silver(batches, spec).frame
         out = cleaned.select(

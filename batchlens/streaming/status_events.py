@@ -143,7 +143,7 @@ def _write_partition(df: DataFrame, table: str) -> None:
 
 def read_events(spark: SparkSession, table: str) -> DataFrame:
     """A table written by ``deduplicate`` (without its batch column)."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(table)
+    return spark.read.schema(EVENT_SCHEMA).parquet(table).select(*EVENT_COLUMNS)
 
 
 def late_events(events: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:

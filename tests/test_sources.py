@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators.periods import tag_period, union_batches
 from batchlens.sources.csv_batches import load_bronze, read_csv_files
-from batchlens.sources.incremental import arrived_lines
+from batchlens.sources.incremental import arrived_files, arrived_lines
 from batchlens.sources.landing import scan_folder
 from batchlens.sources.tables import overwrite_table, read_table
 
@@ -46,33 +46,27 @@ def test_csv_values_stay_under_their_header(spark, tmp_path):
     assert rows == [("p/one.csv", "1", "x "), ("p/one.csv", "2", ""), ("p/two.csv", "3", "y\nz"), ("p/two.csv", "4", None)]
 
 
-def test_load_bronze_fails_before_writing_when_a_period_has_no_data_file(spark, tmp_path):
+@pytest.mark.parametrize("other", ["2026q2/empty.csv", "elsewhere/b.csv"])
+def test_load_bronze_fails_before_writing_when_it_cannot_load_everything(spark, tmp_path, other):
     root = str(tmp_path / "landing")
-    write(f"{root}/p1/a.csv", "k\n1\n")
-    listing = spark.createDataFrame(
-        [("p1/a.csv", "a.csv", "P1", 4, ["k"]), ("p2/empty.csv", "empty.csv", "P2", 0, None)],
-        "path string, file_name string, period string, size_bytes bigint, header array<string>",
-    )
-    bronze = str(tmp_path / "bronze")
-    try:
-        load_bronze(spark, root, listing, bronze)
-        raised = False
-    except ValueError:
-        raised = True
-    assert raised and not os.path.exists(bronze)
+    write(f"{root}/2026q1/a.csv", "k\n1\n")
+    write(f"{root}/{other}", "" if "empty" in other else "k\n2\n")
+    with pytest.raises(ValueError):
+        load_bronze(spark, root, str(tmp_path / "bronze"))
+    assert not os.path.exists(tmp_path / "bronze")
 
 
-def test_load_bronze_infers_types_and_archives(spark, tmp_path):
+def test_load_bronze_reads_headers_from_the_files_infers_types_and_archives(spark, tmp_path):
     root = str(tmp_path / "landing")
-    write(f"{root}/p1/a.csv", "k,v,t\n1,2.5,10:30:00\n2,NaN,11:00:00\n")
-    listing = spark.createDataFrame(
-        [("p1/a.csv", "a.csv", "2026Q1", 40, ["k", "v", "t"])],
-        "path string, file_name string, period string, size_bytes bigint, header array<string>",
-    )
-    batches = load_bronze(spark, root, listing, str(tmp_path / "bronze"), str(tmp_path / "archive"))
+    write(f"{root}/2026q1/a.csv", "k,v,t\n1,2.5,10:30:00\n2,NaN,11:00:00\n")
+    write(f"{root}/2026q1/b.csv", '\ufeff T ,"K"\n12:00:00,3\n')
+    write(f"{root}/2026q1/notes.txt", "no data")
+    batches = load_bronze(spark, root, str(tmp_path / "bronze"), str(tmp_path / "archive"), ("k", "v", "t"))
     assert dict(batches.frame.dtypes) == {"k": "int", "v": "double", "t": "string", "source_file": "string", "period": "string"}
-    assert os.path.exists(tmp_path / "archive" / "p1" / "a.csv") and not os.path.exists(f"{root}/p1/a.csv")
-    assert batches.frame.count() == 2
+    assert os.listdir(f"{root}/2026q1") == ["notes.txt"]
+    assert sorted(os.listdir(tmp_path / "archive" / "2026q1")) == ["a.csv", "b.csv"]
+    rows = {tuple(r) for r in batches.frame.where("k = 3").collect()}
+    assert rows == {(3, None, "12:00:00", "2026q1/b.csv", "2026Q1")}
 
 
 def test_union_batches_pads_and_reconciles_types(spark):
@@ -107,17 +101,17 @@ def test_csv_manifest_fails_on_an_unexpected_count(spark):
     assert flags[("l/a.csv", 1)] and flags[("l/a.csv", 2)] and not flags[("l/a.csv", 3)]
 
 
-def test_a_data_file_missing_from_the_listing_stops_the_batch(spark, tmp_path):
+def test_a_data_file_outside_the_periods_stops_the_batch(spark, tmp_path):
     root = str(tmp_path / "landing")
-    listing = spark.createDataFrame(
-        [("q1/a.csv", "a.csv", "2026Q1", 4, ["x"])],
-        "path string, file_name string, period string, size_bytes long, header array<string>",
+    write(f"{root}/2026q1/a.csv", "x\n1\n")
+    write(f"{root}/other/late.csv", "x\n2\n")
+    batch = spark.createDataFrame(
+        [(f"file:{root}/{p}", 4) for p in ("2026q1/a.csv", "other/late.csv")], "path string, length long"
     )
-    write(f"{root}/q1/a.csv", "x\n1\n")
-    write(f"{root}/q1/late.csv", "x\n2\n")
-    batch = spark.createDataFrame([(f"file:{root}/q1/late.csv", 4)], "path string, length long")
-    with pytest.raises(ValueError, match="q1/late.csv"):
-        arrived_lines(spark, batch, listing, root)
+    with pytest.raises(ValueError, match="other/late.csv"):
+        arrived_files(spark, batch, root)
+    files = arrived_files(spark, batch.limit(1), root)
+    assert [tuple(r) for r in arrived_lines(spark, files, root).collect()] == [("1", "2026q1/a.csv", "2026Q1")]
 
 
 def test_named_table_in_a_new_schema_is_replaced_and_read_by_name(spark, tmp_path):
