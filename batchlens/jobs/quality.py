@@ -14,13 +14,16 @@ from batchlens.jobs.tables import (
     BRONZE_SQL_CTES,
     CELLS_SQL_CTE,
     NUMBERS_SQL_CTE,
+    NUMERIC_RAW_COLUMNS,
     RAW_COLUMNS,
     STRING_RAW_COLUMNS,
     landing_batches,
+    read,
     sql_is_token,
 )
 from batchlens.operators import cleaning, comparison, profiling
 from batchlens.plans import layers
+from batchlens.sources import landing
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +94,27 @@ def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.numeric_stats(nulled.frame, nulled.group, nulled.data_columns, nulled.columns)
 
 
+def file_profiles(
+    spark: SparkSession, tables_dir: str, metrics: tuple[str, ...] = ("row_count", "null_count", "mean", "median")
+) -> DataFrame:
+    """The chosen metrics of every landing file on its own, so that one bad file stands out."""
+    listing = landing.period_files(read(spark, tables_dir, "landing_files"))
+    batches = landing_batches(spark, tables_dir)
+    found = landing.header_fields(listing).groupBy("path").agg(F.collect_set("column_name").alias("columns")).collect()
+    columns = {r["path"]: [c for c in batches.data_columns if c in r["columns"]] for r in found}
+    lines = batches.frame.select(F.col("source_file").alias("path"), *batches.data_columns)
+    nulled = cleaning.nullify_tokens(lines, columns=batches.data_columns)
+    return profiling.profile_table(nulled, "path", batches.data_columns, columns, metrics)
+
+
+def batch_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column's values are spread differently in the two periods."""
+    nulled = layers.tokens_nulled(landing_batches(spark, tables_dir))
+    left, right = nulled.periods
+    shared = [c for c in nulled.columns[left] if c in nulled.columns[right]]
+    return comparison.value_drift(nulled.frame, nulled.group, left, right, shared)
+
+
 def column_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact interpolated median of each numeric column per period."""
     nulled = layers.tokens_nulled(landing_batches(spark, tables_dir))
@@ -274,3 +298,38 @@ CONFLICTING_RESENDS_SQL = f"""WITH {BRONZE_SQL_CTES}, versions AS (
 )
 SELECT period, tid AS id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS lines FROM versions
 GROUP BY period, tid HAVING count(*) > 1"""
+
+FILE_PROFILES_SQL = f"""WITH {BRONZE_SQL_CTES}, fields AS (
+  SELECT DISTINCT path, replace(lower(trim(h, ' ')), ' ', '_') AS column_name FROM data_files, unnest(header) AS t(h)
+), cells AS (
+  SELECT b.source_file AS path, u.column_name, CASE WHEN {sql_is_token("u.v")} THEN NULL ELSE u.v END AS v
+  FROM bronze b CROSS JOIN LATERAL (VALUES {", ".join(f"('{c}', CAST(b.{c} AS VARCHAR))" for c in RAW_COLUMNS)}) AS u(column_name, v)
+), numbers AS (
+  SELECT f.path, f.column_name, avg(CAST(v AS DOUBLE)) AS mean, median(CAST(v AS DOUBLE)) AS median
+  FROM fields f LEFT JOIN cells c ON c.path = f.path AND c.column_name = f.column_name
+  WHERE f.column_name IN ({", ".join(f"'{c}'" for c in NUMERIC_RAW_COLUMNS)}) GROUP BY ALL
+)
+SELECT path, 'row_count' AS metric_name, NULL AS column_name, CAST(count(b.source_file) AS DOUBLE) AS value
+FROM data_files LEFT JOIN bronze b ON b.source_file = path GROUP BY path
+UNION ALL SELECT f.path, 'null_count', f.column_name, CAST(count(c.path) FILTER (WHERE c.v IS NULL) AS DOUBLE)
+FROM fields f LEFT JOIN cells c ON c.path = f.path AND c.column_name = f.column_name GROUP BY ALL
+UNION ALL SELECT path, 'mean', column_name, mean FROM numbers
+UNION ALL SELECT path, 'median', column_name, median FROM numbers"""
+
+BATCH_VALUE_DRIFT_SQL = f"""WITH {BRONZE_SQL_CTES}, {CELLS_SQL_CTE}, shared AS (
+  SELECT column_name FROM header_cols GROUP BY 1 HAVING count(*) = 2
+), counts AS (
+  SELECT column_name, v, count(*) FILTER (WHERE period = '2026Q1') AS a, count(*) FILTER (WHERE period = '2026Q2') AS b
+  FROM (SELECT period, column_name, CASE WHEN column_name IN ({", ".join(f"'{c}'" for c in NUMERIC_RAW_COLUMNS)})
+               THEN CAST(CAST(v AS DOUBLE) AS VARCHAR) ELSE v END AS v FROM cells WHERE v IS NOT NULL)
+  GROUP BY ALL
+), shares AS (
+  SELECT *, sum(a) OVER (PARTITION BY column_name) AS all_a, sum(b) OVER (PARTITION BY column_name) AS all_b,
+         sum(a) OVER w AS upto_a, sum(b) OVER w AS upto_b
+  FROM counts WINDOW w AS (PARTITION BY column_name ORDER BY TRY_CAST(v AS DOUBLE), v)
+)
+SELECT column_name, coalesce(max(all_a), 0) AS df1_values, coalesce(max(all_b), 0) AS df2_values,
+       CASE WHEN column_name IN ({", ".join(f"'{c}'" for c in NUMERIC_RAW_COLUMNS)})
+            THEN max(abs(upto_a / nullif(all_a, 0) - upto_b / nullif(all_b, 0)))
+            ELSE sum(abs(a / nullif(all_a, 0) - b / nullif(all_b, 0))) / 2 END AS distance
+FROM shared LEFT JOIN shares USING (column_name) GROUP BY column_name"""

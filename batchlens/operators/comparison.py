@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.operators.profiling import numeric_columns, q, unpivot_numeric
+from batchlens.operators.quantiles import cumulative_counts
+
 # Metrics reported only for columns that both batches have.
 COMMON_COLUMN_METRICS = ("distinct_count", "uniqueness_pct")
 
@@ -98,3 +103,36 @@ def compare_tables(left: DataFrame, right: DataFrame, tolerance: float = 0.0, nu
         frame = nullify_tokens(frame) if nullify else frame
         sides.append(profile_table(frame).withColumn("__side", F.lit(label)))
     return compare_profiles(sides[0].unionByName(sides[1]), "__side", "left", "right", tolerance)
+
+
+def value_drift(frame: DataFrame, group: str, left: str, right: str, columns: Sequence[str]) -> DataFrame:
+    """How far the distribution of each column's values differs between two batches.
+
+    ``distance`` is 0 for equal shares and 1 for nothing in common: for numbers, the largest
+    difference between the shares of values up to any number; for other columns, half the
+    summed difference between the shares of each value. It is NULL where a batch has no value.
+    Values are counted before anything is compared, and no column is sorted in one task.
+    """
+    sides = {"df1_values": q(group) == left, "df2_values": q(group) == right}
+    both = frame.where(q(group).isin(left, right))
+    numeric = numeric_columns(frame.select(*map(q, columns)))
+    text = [c for c in columns if c not in numeric]
+
+    numbers = unpivot_numeric(both, group, numeric).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    running = cumulative_counts(numbers, ["column_name"], "value", sides)
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("value")) for c in text))
+    values = both.select(q(group), F.inline(cells)).where(F.col("value").isNotNull())
+    counts = values.groupBy("column_name", "value").agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
+
+    def compared(found: DataFrame, total, combine) -> DataFrame:
+        totals = found.groupBy("column_name").agg(*(total(name).alias(f"all_{name}") for name in sides))
+        shares = [F.try_divide(F.col(name), F.col(f"all_{name}")) for name in sides]
+        return found.join(totals, "column_name").groupBy("column_name").agg(
+            *(F.max(f"all_{name}").alias(name) for name in sides), combine(F.abs(shares[0] - shares[1])).alias("distance")
+        )
+
+    found = compared(running, F.max, F.max).union(compared(counts, F.sum, lambda d: F.sum(d) / 2))
+    known = frame.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return known.join(found, "column_name", "left").select(
+        "column_name", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in sides), "distance"
+    )

@@ -17,11 +17,14 @@ metrics of absent columns are dropped.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchlens.operators.quantiles import cumulative_counts
+
 PROFILE_METRICS = (
     "row_count",
     "column_count",
@@ -57,16 +60,6 @@ def _group_cols(group: str | None) -> list[Column]:
     return [q(group)] if group else []
 
 
-def _presence(group: str | None, columns_by_group: Mapping[str, Sequence[str]] | None) -> Column:
-    """True where ``column_name`` is a column of the row's group."""
-    if not group or columns_by_group is None:
-        return F.lit(True)
-    lookup = F.create_map(
-        *[x for g, cols in columns_by_group.items() for x in (F.lit(g), F.array(*[F.lit(c) for c in cols]))]
-    )
-    return F.coalesce(F.array_contains(F.element_at(lookup, q(group)), F.col("column_name")), F.lit(False))
-
-
 def row_counts(df: DataFrame, group: str | None = None) -> DataFrame:
     """Rows per group (or in all), duplicates included, and distinct rows, NULL equal to NULL.
 
@@ -214,7 +207,7 @@ def numeric_stats(
             for i, c in enumerate(numeric)
         ]
     )
-    return wide.select(*gcols, F.inline(rows)).where(_presence(group, columns_by_group))
+    return _every_column(wide.select(*gcols, F.inline(rows)), group, numeric, columns_by_group, {})
 
 
 def profile_table(
@@ -222,62 +215,59 @@ def profile_table(
     group: str | None = None,
     columns: Sequence[str] | None = None,
     columns_by_group: Mapping[str, Sequence[str]] | None = None,
+    metrics: Sequence[str] = PROFILE_METRICS,
 ) -> DataFrame:
-    """One long table ``(group?, metric_name, column_name, value)`` of the nine profile metrics.
+    """One long table ``(group?, metric_name, column_name, value)`` of the chosen ``metrics``.
 
-    ``row_count`` and ``column_count`` have a NULL ``column_name``; a NULL metric (the
-    standard deviation of one value) keeps a NULL value.
+    Besides the nine of ``PROFILE_METRICS``, ``median`` can be asked for; only what the choice needs
+    is computed. ``row_count`` and ``column_count`` have a NULL ``column_name``; a NULL metric
+    (the standard deviation of one value) keeps a NULL value. With ``columns_by_group``, a batch
+    without rows has all its metrics too.
     """
+    if unknown := [m for m in metrics if m not in (*PROFILE_METRICS, "median")]:
+        raise ValueError(f"unknown metrics: {', '.join(unknown)}")
     cols = _profiled(df, group, columns)
     gcols = _group_cols(group)
+    per_column = (
+        (("mean", "stddev", "min", "max"), numeric_stats),
+        (("median",), exact_medians),
+        (("null_count",), null_counts),
+        (("null_count", "distinct_count", "uniqueness_pct"), value_stats),
+    )
+    if {"distinct_count", "uniqueness_pct"} & {*metrics}:
+        per_column = (*per_column[:2], per_column[3])  # these also count missing values
+    else:
+        per_column = per_column[:3]
+    parts = [_table_metrics(df, group, cols, columns_by_group, metrics)]
+    for names, measure in per_column:
+        if chosen := [m for m in names if m in metrics]:
+            values = F.array(*(F.struct(F.lit(m).alias("metric_name"), q(m).cast("double").alias("value")) for m in chosen))
+            parts.append(measure(df, group, cols, columns_by_group).select(*gcols, "column_name", F.inline(values)))
+    order = [*gcols, "metric_name", "column_name", "value"]
+    return reduce(DataFrame.union, [part.select(*order) for part in parts])
+
+
+def _table_metrics(
+    df: DataFrame,
+    group: str | None,
+    columns: Sequence[str],
+    columns_by_group: Mapping[str, Sequence[str]] | None,
+    metrics: Sequence[str],
+) -> DataFrame:
+    """The chosen ones of ``row_count`` and ``column_count`` of every batch."""
+    rows = df.groupBy(*_group_cols(group)).agg(F.count(F.lit(1)).alias("row_count"))
     if group and columns_by_group is not None:
-        count_lookup = F.create_map(
-            *[x for g, cs in columns_by_group.items() for x in (F.lit(g), F.lit(float(len(cs))))]
-        )
-        column_count = F.element_at(count_lookup, q(group))
+        known = [(g, len(cols)) for g, cols in columns_by_group.items()]
+        batches = df.sparkSession.createDataFrame(known, f"`{group}` string, column_count long")
+        counts = batches.join(rows, group, "left").withColumn("row_count", F.coalesce("row_count", F.lit(0)))
     else:
-        column_count = F.lit(float(len(cols)))
-    table_level = df.groupBy(*gcols).agg(F.count(F.lit(1)).cast("double").alias("__rows")).select(
-        *gcols,
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit("row_count").alias("metric_name"),
-                    F.lit(None).cast("string").alias("column_name"),
-                    F.col("__rows").alias("value"),
-                ),
-                F.struct(
-                    F.lit("column_count").alias("metric_name"),
-                    F.lit(None).cast("string").alias("column_name"),
-                    column_count.alias("value"),
-                ),
-            )
-        ),
+        counts = rows.withColumn("column_count", F.lit(len(columns)))
+    chosen = [m for m in ("row_count", "column_count") if m in metrics]
+    pairs = [F.struct(F.lit(m).alias("metric_name"), q(m).cast("double").alias("value")) for m in chosen]
+    none = F.array().cast("array<struct<metric_name: string, value: double>>")
+    return counts.select(
+        *_group_cols(group), F.lit(None).cast("string").alias("column_name"), F.inline(F.array(*pairs) if pairs else none)
     )
-    numeric = numeric_stats(df, group, cols, columns_by_group).select(
-        *gcols,
-        F.col("column_name"),
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(m).alias("metric_name"), F.col(m).alias("value")) for m in ("mean", "stddev", "min", "max")]
-            )
-        ),
-    )
-    values = value_stats(df, group, cols, columns_by_group).select(
-        *gcols,
-        F.col("column_name"),
-        F.inline(
-            F.array(
-                F.struct(F.lit("null_count").alias("metric_name"), F.col("null_count").cast("double").alias("value")),
-                F.struct(
-                    F.lit("distinct_count").alias("metric_name"), F.col("distinct_count").cast("double").alias("value")
-                ),
-                F.struct(F.lit("uniqueness_pct").alias("metric_name"), F.col("uniqueness_pct").alias("value")),
-            )
-        ),
-    )
-    order = [*gcols, "metric_name", "column_name", "value"]
-    return table_level.select(*order).unionByName(numeric.select(*order)).unionByName(values.select(*order))
 
 
 def exact_medians(
@@ -287,37 +277,21 @@ def exact_medians(
     columns_by_group: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Exact interpolated median of each numeric column (per group): the middle value, or
-    the mean of the two middle values; NULL for a column without values."""
-    from batchlens.operators.quantiles import kth_values, middle_ranks
+    the mean of the two middle values; NULL for a column without values.
 
+    The input is read once, for any number of groups; see ``quantiles.cumulative_counts``.
+    """
     cols = _profiled(df, group, columns)
     numeric = [c for c in numeric_columns(df) if c in cols]
-    gcols = _group_cols(group)
-    spark = df.sparkSession
-    gtype = df.schema[group].dataType.simpleString() if group else None
-    schema = (f"`{group}` {gtype}, " if group else "") + "column_name string, median double"
-    if not numeric:
-        return spark.createDataFrame([], schema)
-    long = unpivot_numeric(df, group, numeric)
-    sizes, found = kth_values(long, [*([group] if group else []), "column_name"], "value", middle_ranks)
-    if not group:
-        groups = [None]
-    elif columns_by_group is not None:
-        groups = sorted(columns_by_group)
-    else:
-        groups = [r[0] for r in df.select(*gcols).distinct().collect()]
-    out = []
-    for g in groups:
-        for c in numeric:
-            key = (g, c) if group else (c,)
-            n = sizes.get(key, 0)
-            median = None
-            if n:
-                vals = [found[key][k] for k in middle_ranks(n)]
-                median = sum(vals) / len(vals)
-            out.append(((g,) if group else ()) + (c, median))
-    result = spark.createDataFrame(out, schema)
-    return result.where(_presence(group, columns_by_group))
+    keys = [*([group] if group else []), "column_name"]
+    long = unpivot_numeric(df, group, numeric).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    ranked = cumulative_counts(long, keys, "value")
+    sizes = ranked.groupBy(*map(q, keys)).agg(F.max("upto").alias("size"))
+    # 1-based ranks of the one or two middle values.
+    lower, upper = (F.col("size") + 1) / 2, F.col("size") / 2 + 1
+    middle = [F.min(F.when(F.col("upto") >= F.floor(rank), F.col("value"))) for rank in (lower, upper)]
+    medians = ranked.join(sizes, keys).groupBy(*map(q, keys)).agg(((middle[0] + middle[1]) / 2).alias("median"))
+    return _every_column(medians, group, numeric, columns_by_group, {})
 
 
 def unpivot_numeric(df: DataFrame, group: str | None, numeric: Sequence[str]) -> DataFrame:
@@ -372,11 +346,8 @@ def approx_distinct_counts(
             F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(c, types[c]).alias("v")) for c in cols])
         ),
     )
-    return (
-        cells.groupBy(*gcols, "column_name")
-        .agg(F.approx_count_distinct("v", rsd).alias("approx_distinct"))
-        .where(_presence(group, columns_by_group))
-    )
+    found = cells.groupBy(*gcols, "column_name").agg(F.approx_count_distinct("v", rsd).alias("approx_distinct"))
+    return _every_column(found, group, cols, columns_by_group, {"approx_distinct": 0})
 
 
 def value_inventory(
@@ -405,9 +376,11 @@ def value_inventory(
             )
         ),
     )
-    return (
-        cells.where(F.col("hit"))
-        .groupBy(*gcols, "column_name", "raw_value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(_presence(group, columns_by_group))
+    found = cells.where(F.col("hit")).groupBy(*gcols, "column_name", "raw_value")
+    counts = found.agg(F.count(F.lit(1)).alias("occurrences"))
+    if not group or columns_by_group is None:
+        return counts
+    known = [(g, c) for g, held in columns_by_group.items() for c in held]
+    return counts.join(
+        df.sparkSession.createDataFrame(known, f"`{group}` string, column_name string"), [group, "column_name"], "left_semi"
     )

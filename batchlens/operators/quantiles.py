@@ -9,16 +9,19 @@ a handful of rounds and an integer column with a small range in one. Every round
 distributed scan; no task or driver ever holds more than a histogram.
 
 It is meant for a bounded number of targets (columns of a batch, a few groups). For a
-quantile per group over many groups use ``percentile_approx`` instead.
+quantile per group over many groups use ``cumulative_counts``, which returns a DataFrame.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from batchlens.session import materialize
 
 DEFAULT_BUCKETS = 2048
 MAX_ROUNDS = 40
@@ -123,3 +126,31 @@ def kth_values(
             else:
                 raise RuntimeError("rank outside the counted values")
     return sizes, found
+
+
+def cumulative_counts(
+    values: DataFrame, keys: Sequence[str], value: str, counted: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Every distinct ``value`` of each ``keys`` group with ``upto``, how many values of the
+    group are not above it. ``counted`` names several such counts, each of the rows where its
+    condition holds.
+
+    Equal values are counted first. The distinct ones are then sorted over all partitions, so
+    that a running count needs only each partition's own rows and the totals of those before
+    it, one row per partition and group: no group is ever sorted in one task.
+    """
+    names = [F.col(f"`{k}`") for k in keys]
+    counted = counted or {"upto": F.lit(True)}
+    counts = values.groupBy(*names, value).agg(*(F.count_if(mark).alias(name) for name, mark in counted.items()))
+    # The checkpoint fixes which rows a partition holds.
+    placed = materialize(counts.repartitionByRange(*names, value).withColumn("__part", F.spark_partition_id()))
+    totals = placed.groupBy(*names, "__part").agg(*(F.sum(name).alias(name) for name in counted))
+    earlier = Window.partitionBy(*names).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        *names, "__part", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"__before_{name}") for name in counted)
+    )
+    within = Window.partitionBy("__part", *names).orderBy(value)
+    running = placed.select(*names, value, "__part", *(F.sum(name).over(within).alias(name) for name in counted))
+    return running.join(before, [*keys, "__part"]).select(
+        *names, value, *((F.col(name) + F.col(f"__before_{name}")).alias(name) for name in counted)
+    )

@@ -51,10 +51,21 @@ def validation_report(
     return compare_profiles(batch_profiles(batches, spec), batches.group, left, right, tolerance)
 
 
-def cleaned_before_imputation(batches: Batches, spec: DeliverySpec = DELIVERIES) -> DataFrame:
+def distinct_lines(batches: Batches, arrival: str | None = None, first: bool = False) -> DataFrame:
+    """One of each set of equal lines of a period. With ``arrival``, a column of the frame, it
+    keeps the latest arrival of its copies, or the ``first``."""
+    if not arrival:
+        return cleaning.drop_duplicate_rows(batches.values())
+    kept = (F.min if first else F.max)(q(arrival)).alias(arrival)
+    return batches.frame.groupBy(*(q(c) for c in (batches.group, *batches.data_columns))).agg(kept)
+
+
+def cleaned_before_imputation(
+    batches: Batches, spec: DeliverySpec = DELIVERIES, arrival: str | None = None
+) -> DataFrame:
     """Deduplicate, trim, nullify tokens, fill ids and cast age and rating, per period."""
     data = batches.data_columns
-    frame = cleaning.drop_duplicate_rows(batches.values())
+    frame = distinct_lines(batches, arrival)
     frame = cleaning.trim_values(frame, data)
     frame = cleaning.nullify_tokens(frame, spec.tokens, data)
     frame = cleaning.fill_missing_ids(frame, spec.id_columns, spec.id_filler)
@@ -62,20 +73,38 @@ def cleaned_before_imputation(batches: Batches, spec: DeliverySpec = DELIVERIES)
     return cleaning.cast_decimal_or_null(frame, spec.rating, spec.rating_precision, spec.rating_scale)
 
 
-def silver(batches: Batches, spec: DeliverySpec = DELIVERIES, impute: bool = True) -> Batches:
+def imputable_values(batches: Batches, spec: DeliverySpec = DELIVERIES) -> DataFrame:
+    """Age and rating of every distinct line, converted, with the period: all a median needs.
+
+    Lines are told apart by 128 bits of hashes and which of their values are missing (hashing
+    passes over NULLs), so neither the shuffle nor the stored rows hold the other columns.
+    """
+    values = [q(c) for c in batches.data_columns]
+    missing = F.concat(*(F.when(v.isNull(), "1").otherwise("0") for v in values))
+    line = {"__hash_1": F.xxhash64(*values), "__hash_2": F.xxhash64(F.lit(1), *values), "__missing": missing}
+    wanted = [c for c in (spec.age, spec.rating) if c in batches.data_columns]
+    lines = batches.frame.select(q(batches.group), *map(q, wanted), *(v.alias(k) for k, v in line.items()))
+    frame = cleaning.nullify_tokens(cleaning.trim_values(lines.distinct().drop(*line), wanted), spec.tokens, wanted)
+    frame = cleaning.cast_int_or_null(frame, spec.age)
+    return materialize(cleaning.cast_decimal_or_null(frame, spec.rating, spec.rating_precision, spec.rating_scale))
+
+
+def silver(
+    batches: Batches, spec: DeliverySpec = DELIVERIES, impute: bool = True, arrival: str | None = None
+) -> Batches:
     """Silver rows of every period: the cleaning steps in order, then per-period imputation,
-    defaults and lower-casing. The deduplicated, cast rows are checkpointed once so the
-    median search reads them instead of recomputing the deduplicating shuffle.
+    defaults and lower-casing. The medians are found ahead, on the two columns they need; the
+    rows themselves are one lazy plan.
 
-    Summaries that read neither age nor rating can leave out the imputation: the result is
-    then one lazy plan, without a median search or a checkpoint.
+    Summaries that read neither age nor rating can leave out the imputation: there is
+    then no median search. A column named by ``arrival``
+    stays beside each row: the latest arrival of the line it was cleaned from.
     """
     group = batches.group
-    frame = cleaned_before_imputation(batches, spec)
+    frame = cleaned_before_imputation(batches, spec, arrival)
     if impute:
-        frame = materialize(frame)
         fills = cleaning.median_fill_values(
-            frame, spec.median_fallbacks, group, spec.median_relative_error, groups=batches.periods
+            imputable_values(batches, spec), spec.median_fallbacks, group, spec.median_relative_error, groups=batches.periods
         )
         for period in batches.periods:
             fills.setdefault(period, dict(spec.median_fallbacks))

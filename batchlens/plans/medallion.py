@@ -16,9 +16,10 @@ from batchlens.operators.periods import union_batches
 from batchlens.operators.profiling import null_counts
 from batchlens.plans import layers
 from batchlens.plans.deliveries import DELIVERIES, DeliverySpec
-from batchlens.sources.csv_batches import load_bronze
-from batchlens.sources.landing import Batches
-from batchlens.sources.tables import export_csv, overwrite_table
+from batchlens.sources import files as fs
+from batchlens.sources.csv_batches import find_data_files, load_bronze, typed_lines
+from batchlens.sources.landing import Batches, columns_by_period
+from batchlens.sources.tables import export_csv, overwrite_table, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -134,3 +135,36 @@ def run_medallion(
     gold = layers.gold(silver, spec)
     overwrite_table(gold, layout.gold, partition_by=[spec.quarter] if gold_partitioned else (), name=names.gold)
     return spark.read.parquet(layout.gold).select(*gold.columns)
+
+
+def run_partitioned_medallion(
+    spark: SparkSession, landing_root: str, output_root: str, spec: DeliverySpec = DELIVERIES
+) -> DataFrame:
+    """The same flow with one table per layer: bronze and silver partitioned by period, gold by quarter.
+
+    Only the partitions of periods found in the landing folder are replaced, so the periods
+    may arrive one by one and a rerun changes nothing. Each layer reads the one before it.
+    Raw values stay text in bronze but for the columns with declared types, as all periods
+    share one schema. Returns the whole gold table.
+    """
+    layout = Layout(output_root)
+    found = find_data_files(spark, landing_root)
+    bronze = typed_lines(spark, found, landing_root, spec.columns, spec.raw_types)
+    replace_partitions(bronze, layout.bronze, [spec.period])
+    paths = [r["path"] for r in found.select("path").collect()]
+    fs.move_files(spark, [(f"{landing_root.rstrip('/')}/{p}", f"{layout.archive}/{p}") for p in paths])
+
+    columns = columns_by_period(found, [*spec.columns, "source_file"])
+    stored = spark.read.schema(bronze.schema).parquet(layout.bronze).where(F.col(spec.period).isin(*columns))
+    batches = Batches(stored, columns, spec.period)
+    if len(columns) == 2:
+        report = layers.validation_report(batches, spec=spec)
+        overwrite_table(report, layout.report)
+        export_csv(spark.read.parquet(layout.report), layout.report_csv)
+    cleaned = layers.silver(batches, spec).frame
+    replace_partitions(cleaned, layout.silver, [spec.period])
+
+    silver = spark.read.schema(cleaned.schema).parquet(layout.silver).where(F.col(spec.period).isin(*columns))
+    gold = layers.gold(Batches(silver, columns, spec.period), spec)
+    replace_partitions(gold, layout.gold, [spec.quarter])
+    return spark.read.schema(gold.schema).parquet(layout.gold).select(*gold.columns)

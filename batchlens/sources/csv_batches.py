@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +100,16 @@ def read_csv_files(spark: SparkSession, manifest: DataFrame, root: str) -> DataF
     return union_batches(frames)
 
 
+def typed_lines(
+    spark: SparkSession, files: DataFrame, root: str, columns: Sequence[str], types: Mapping[str, str]
+) -> DataFrame:
+    """Every line of ``files`` with the declared ``columns`` (text unless ``types`` says otherwise),
+    ``source_file`` and the period that its folder names. Columns a file lacks are NULL."""
+    lines = read_csv_files(spark, files, root)
+    values = [(F.col(f"`{c}`") if c in lines.columns else F.lit(None)).cast(types.get(c, "string")).alias(c) for c in columns]
+    return lines.select(*values, "source_file", landing.period_of_path(F.col("source_file")).alias("period"))
+
+
 def widest(types: Sequence[str]) -> str:
     """The widest of several inferred type names (int < bigint < double < string)."""
     return max(types, key=TYPE_ORDER.index)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from batchlens.plans.deliveries import DELIVERIES, DeliverySpec
 from batchlens.sources import files as fs
 from batchlens.sources import landing
-from batchlens.sources.csv_batches import read_csv_files, with_headers
+from batchlens.sources.csv_batches import read_csv_files, typed_lines, with_headers
 
 BATCH_ID = "batch_id"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -100,23 +100,11 @@ def ingest_new_files(
     files_per_trigger: int = 10,
 ) -> None:
     """Append the lines of every data file not consumed before, then stop."""
-    columns = list(spec.columns)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         files = arrived_files(spark, batch, landing_root)
         if files.isEmpty():
             return
-        lines = arrived_lines(spark, files, landing_root)
-        typed = lines.select(
-            *[
-                (F.col(f"`{c}`") if c in lines.columns else F.lit(None))
-                .cast(spec.raw_types.get(c, "string"))
-                .alias(c)
-                for c in columns
-            ],
-            "source_file",
-            "period",
-        )
+        typed = typed_lines(spark, files, landing_root, spec.columns, spec.raw_types)
         write_batch_partition(typed, table, batch_id)
 
     run_available(landing_arrivals(spark, landing_root, archive_root, files_per_trigger), write_batch, checkpoint)

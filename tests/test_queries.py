@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from batchlens.jobs import cleaning, couriers, gold, landing, quality, sinks
+from batchlens.jobs import cleaning, couriers, gold, landing, orders, quality, sinks
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -23,6 +23,12 @@ CASES = {
     "column_medians": (quality.column_medians, quality.COLUMN_MEDIANS_SQL),
     "null_token_inventory": (quality.null_token_inventory, quality.NULL_TOKEN_INVENTORY_SQL),
     "normalized_duplicate_rows": (quality.normalized_duplicate_rows, quality.NORMALIZED_DUPLICATE_ROWS_SQL),
+    "file_profiles": (quality.file_profiles, quality.FILE_PROFILES_SQL),
+    "batch_value_drift": (quality.batch_value_drift, quality.BATCH_VALUE_DRIFT_SQL),
+    "quarter_restatements": (orders.quarter_restatements, orders.QUARTER_RESTATEMENTS_SQL),
+    "courier_peak_load": (orders.courier_peak_load, orders.COURIER_PEAK_LOAD_SQL),
+    "order_event_reconciliation": (orders.order_event_reconciliation, orders.ORDER_EVENT_RECONCILIATION_SQL),
+    "distance_effect": (orders.distance_effect, orders.DISTANCE_EFFECT_SQL),
     "duplicate_rate_by_file": (quality.duplicate_rate_by_file, quality.DUPLICATE_RATE_BY_FILE_SQL),
     "drop_duplicate_rows": (cleaning.drop_duplicate_rows, cleaning.DROP_DUPLICATE_ROWS_SQL),
     "nullify_tokens": (cleaning.nullify_tokens, cleaning.NULLIFY_TOKENS_SQL),
