@@ -6,6 +6,7 @@ import json
 import re
 from bisect import bisect_right
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,14 +72,14 @@ def word_encoder(definition: str) -> Callable[[list[str]], pa.Array]:
     or a special token's name stays whole, for the whole tokenizer to encode.
     """
     encode_plain = pre_token_encoder(definition)
-    whole_tokenizer = load_tokenizer(definition)
+    whole_tokenizer = cache(lambda: load_tokenizer(definition))  # few tasks meet a word that needs it
     added = [re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]]
     unusual = re.compile("|".join(["[^\x00-\xff]", *added])).search
 
     def encode_parts(parts: list[str]) -> list[bytes]:
         encoded = {}
         if whole := [p for p in parts if unusual(p)]:
-            found = whole_tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+            found = whole_tokenizer().encode_batch_fast(whole, add_special_tokens=False)
             encoded = {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(whole, found)}
         plain = [p for p in parts if p not in encoded]
         encoded.update(zip(plain, encode_plain(plain)))
