@@ -43,17 +43,32 @@ def site_rule(site: str, verdict: str) -> UrlRule:
     )
 
 
-def host_words_rule(words: str, verdict: str) -> UrlRule:
-    """A rule for hosts with a label made of these hyphenated words, such as ``spam-farm``."""
-    return UrlRule(
-        words, verdict, rf"^(?:[^/]*\.)?{re.escape(words)}\.[^/]*(?:/|$)", tuple(re.findall(TOKEN, words)), named=False
-    )
-
+def phrase_rule(words: str, verdict: str, in_paths: bool = True) -> UrlRule:
+    """A rule for hosts that contain these hyphenated words, between dots, hyphens or ends.
 
-# Hosts of advertising, gambling, drug, spam and adult sites.
-DEFAULT_RULES = tuple(
-    host_words_rule(words, "block")
-    for words in ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    ``free-bets`` fits ``best-free-bets.com``. With ``in_paths`` it also fits a whole part of
+    a path, such as ``/free-bets/`` or ``/free_bets.html``, but no longer part: an article
+    ``/free-bets-banned`` only speaks of them.
+    """
+    pattern = rf"^[^/]*?(?<![^.-]){re.escape(words)}(?![^./-])"
+    if in_paths:
+        pattern += rf"|/{'[-_]'.join(words.split('-'))}(?:\.html?)?(?:/|$)"
+    return UrlRule(words, verdict, pattern, tuple(re.findall(TOKEN, words)), named=False)
+
+
+# Words that alone tell a host's trade, and pairs of words that do so together.
+UNWANTED_HOST_WORDS = "casino casinos poker porn porno xxx hentai viagra cialis warez adserver"
+UNWANTED_PAIRS = (
+    ("free best live online sports", "bet bets betting casino poker roulette slots"),
+    ("buy cheap discount order", "cialis meds pills steroids viagra"),
+    ("adult", "cams chat dating video videos x"),
+    ("free hot live", "cams nudes porn sex"),
+    ("ad ads", "banner click clicks server track tracker tracking"),
+    ("link spam", "farm farms"),
+)
+DEFAULT_RULES = (
+    *(phrase_rule(word, "block", in_paths=False) for word in UNWANTED_HOST_WORDS.split()),
+    *(phrase_rule(f"{a}-{b}", "block") for first, second in UNWANTED_PAIRS for a in first.split() for b in second.split()),
 )
 
 
@@ -76,7 +91,7 @@ def judge_urls(
 ) -> DataFrame:
     """``host``, ``path``, ``rule`` and ``verdict`` of every row of ``pages``.
 
-    Site rules go before host-word rules; among several, the longest name wins, then
+    Site rules go before phrase rules; among several, the longest name wins, then
     ``block``. ``rule`` names the site rule that decided, else it is NULL; a URL that no
     rule fits, an empty or a NULL one gets ``default``. Each input row gives one result.
     Only the rules (a parameter) and the counts of their tokens are broadcast or held on
