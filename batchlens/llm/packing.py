@@ -73,8 +73,9 @@ def word_encoder(definition: str) -> Callable[[list[str]], pa.Array]:
     """
     encode_plain = pre_token_encoder(definition)
     whole_tokenizer = cache(lambda: load_tokenizer(definition))  # few tasks meet a word that needs it
-    added = [re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]]
-    unusual = re.compile("|".join(["[^\x00-\xff]", *added])).search
+    added = [t["content"] for t in json.loads(definition)["added_tokens"]]
+    unusual = re.compile("|".join(["[^\x00-\xff]", *map(re.escape, added)])).search
+    letters_are_usual = not any(name.isalpha() for name in added)
 
     def encode_parts(parts: list[str]) -> list[bytes]:
         encoded = {}
@@ -91,7 +92,11 @@ def word_encoder(definition: str) -> Callable[[list[str]], pa.Array]:
         parts: list[str] = []
         ends = []
         for word in words:
-            parts += [word] if unusual(word) else PRE_TOKEN.findall(word.lower())
+            # Most words are letters alone, so one part.
+            if letters_are_usual and word.isalpha() and (word.isascii() or not unusual(word)):
+                parts.append(word.lower())
+            else:
+                parts += [word] if unusual(word) else PRE_TOKEN.findall(word.lower())
             ends.append(len(parts))
         ids = table.look_up(parts)
         return [ids[a] if b == a + 1 else b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
