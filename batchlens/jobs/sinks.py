@@ -5,7 +5,7 @@ Each run writes under a fresh folder of the session's checkpoint root."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.jobs.tables import landing_batches, read
@@ -15,7 +15,10 @@ from batchlens.plans.corrections import apply_corrections
 from batchlens.plans.deliveries import DELIVERIES
 from batchlens.plans.medallion import Layout, read_silver
 from batchlens.session import materialize, scratch_path
-from batchlens.sources.tables import export_csv, overwrite_table, read_csv_export
+from batchlens.sources.tables import export_csv, overwrite_table, read_csv_export, replace_partitions
+
+ID_BUCKET = "id_bucket"
+ID_BUCKETS = 32
 
 
 def schema_replace_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,20 +53,35 @@ def correction_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver tables with late corrections merged in place (deletes removed, updates applied)."""
     cleaned = layers.silver(landing_batches(spark, tables_dir))
     layout = Layout(scratch_path(spark, "corrected_silver"))
+    corrections = read(spark, tables_dir, "delivery_corrections")
     for period in cleaned.periods:
         rows = cleaned.frame.where(F.col(cleaned.group) == period).select(*cleaned.columns[period], cleaned.group)
-        overwrite_table(rows, f"{layout.silver}/{period}")
-    corrections = read(spark, tables_dir, "delivery_corrections")
-    upsert_silver(spark, layout, cleaned.periods, corrections)
-    return read_silver(spark, layout, cleaned.periods).frame
+        write_by_id(rows, f"{layout.silver}/{period}")
+        upsert_table(spark, f"{layout.silver}/{period}", corrections)
+    return read_silver(spark, layout, cleaned.periods).frame.drop(ID_BUCKET)
+
+
+def _bucket(order_id: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+
+
+def write_by_id(silver: DataFrame, path: str) -> None:
+    """Write silver rows with one folder per bucket of order ids, for ``upsert_table``."""
+    rows = silver.withColumn(ID_BUCKET, _bucket(F.col("id"), ID_BUCKETS))
+    overwrite_table(rows.hint("rebalance", F.col(ID_BUCKET)), path, partition_by=[ID_BUCKET])
 
 
-def upsert_silver(spark: SparkSession, layout: Layout, periods, corrections: DataFrame) -> None:
-    """Apply corrections to each period's silver table and replace the table with the result.
+def upsert_table(spark: SparkSession, path: str, corrections: DataFrame) -> None:
+    """Apply corrections to a table written by ``write_by_id``; only buckets with corrected ids are read and replaced.
 
-    The corrected rows are checkpointed first, so the overwrite no longer reads the
-    files it replaces."""
-    for period in periods:
-        path = f"{layout.silver}/{period}"
-        corrected = materialize(apply_corrections(spark.read.parquet(path), corrections))
-        overwrite_table(corrected, path)
+    Their corrected rows are checkpointed first, so the overwrite no longer reads the files
+    it replaces, and a run that stopped halfway can simply be repeated."""
+    corrected_id = F.lower(F.trim(F.col("delivery_id")))
+    touched = [r[0] for r in corrections.select(_bucket(corrected_id, ID_BUCKETS)).distinct().collect()]
+    before = spark.read.parquet(path).where(F.col(ID_BUCKET).isin(touched))
+    after = materialize(apply_corrections(before, corrections))
+    # A bucket that lost all its rows is not replaced by writing the others, so it is emptied on its own.
+    emptied = before.select(ID_BUCKET).distinct().exceptAll(after.select(ID_BUCKET).distinct()).collect()
+    replace_partitions(after.hint("rebalance", F.col(ID_BUCKET)), path, [ID_BUCKET])
+    for row in emptied:
+        overwrite_table(after.drop(ID_BUCKET).limit(0), f"{path}/{ID_BUCKET}={row[0]}")

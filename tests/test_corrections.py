@@ -54,3 +54,28 @@ def test_corrections_follow_time_order_and_never_insert(spark):
     ]
     again = sorted(tuple(r) for r in apply_corrections(out, corrections).collect())
     assert again == rows
+
+
+def test_corrections_replace_only_the_buckets_of_their_orders(spark, tmp_path):
+    from batchlens.jobs import sinks
+
+    # Made-up orders: one is updated, one deleted, the others stay.
+    silver = spark.createDataFrame([(f"o{i}", Decimal("4.00"), "(min) 10", "low", "urban", "2026Q1") for i in range(12)], SILVER)
+    corrections = spark.createDataFrame(
+        [
+            (1, "O1", "update", t(0), "2.5", None, None, None, "fix"),
+            (2, "o2", "delete", t(1), None, None, None, None, "gone"),
+        ],
+        CORRECTIONS,
+    )
+    path = str(tmp_path / "silver")
+    sinks.write_by_id(silver, path)
+    bucket_of = {r["id"]: r[sinks.ID_BUCKET] for r in spark.read.parquet(path).collect()}
+    files = {f for f in tmp_path.rglob("*.parquet")}
+    expected = sorted((f"o{i}", Decimal("2.50" if i == 1 else "4.00")) for i in range(12) if i != 2)
+    for _ in range(2):
+        sinks.upsert_table(spark, path, corrections)
+        found = spark.read.parquet(path).select("id", "delivery_person_ratings").collect()
+        assert sorted(map(tuple, found)) == expected
+    gone = {int(f.parent.name.partition("=")[2]) for f in files - {f for f in tmp_path.rglob("*.parquet")}}
+    assert gone == {bucket_of["o1"], bucket_of["o2"]}
