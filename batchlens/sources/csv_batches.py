@@ -1,8 +1,8 @@
 """Loading landing CSV files into raw (bronze) tables, one table per period.
 
-Files are read by Spark's CSV reader, grouped by their header: every file with the
-same header is read in one scan, its columns named by the cleaned header, so values
-stay under their own header whatever the column order of each file. Quoted fields
+Files are read by Spark's CSV reader, grouped by their cleaned header: all files with the
+same column names in the same order are read in one scan, however each spells them, so
+values stay under their own header whatever the column order of each file. Quoted fields
 may span lines; an unquoted empty field is NULL and a quoted empty field is empty
 text, so raw values arrive unchanged. Types are then inferred from the text in one
 aggregate pass per period (see ``landing.inferred_types``) and applied when the
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchlens.functions.casts import TYPE_ORDER
-from batchlens.functions.text import clean_header_name
+from batchlens.functions.text import clean_header_name, clean_name_column
 from batchlens.operators.periods import union_batches
 from batchlens.sources import files as fs
 from batchlens.sources import landing
@@ -80,11 +80,11 @@ def find_data_files(spark: SparkSession, root: str) -> DataFrame:
 def read_csv_files(spark: SparkSession, manifest: DataFrame, root: str) -> DataFrame:
     """Every line of the manifest's files as strings under cleaned header names, plus
     ``source_file`` (the manifest path). ``manifest`` has ``path`` (relative to ``root``)
-    and ``header``; files sharing a header are read in one scan."""
+    and ``header``; files whose headers clean to the same names are read in one scan."""
     groups = (
         manifest.where(F.col("header").isNotNull())
-        .groupBy("header")
-        .agg(F.collect_list("path").alias("paths"))
+        .groupBy(F.transform("header", clean_name_column))
+        .agg(F.any_value("header").alias("header"), F.collect_list("path").alias("paths"))
         .collect()
     )
     if not groups:

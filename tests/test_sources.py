@@ -46,6 +46,18 @@ def test_csv_values_stay_under_their_header(spark, tmp_path):
     assert rows == [("p/one.csv", "1", "x "), ("p/one.csv", "2", ""), ("p/two.csv", "3", "y\nz"), ("p/two.csv", "4", None)]
 
 
+def test_files_whose_headers_differ_only_in_spelling_share_a_scan(spark, tmp_path, capsys):
+    root = str(tmp_path / "landing")
+    headers = ["Order ID,v", "order_id, V ", " ORDER id ,v"]
+    for n, header in enumerate(headers):
+        write(f"{root}/p/{n}.csv", f"{header}\n{n},x\n")
+    files = [(f"p/{n}.csv", header.split(",")) for n, header in enumerate(headers)]
+    lines = read_csv_files(spark, spark.createDataFrame(files, "path string, header array<string>"), root)
+    assert sorted(map(tuple, lines.collect())) == [(str(n), "x", f"p/{n}.csv") for n in range(3)]
+    lines.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+
+
 @pytest.mark.parametrize("other", ["2026q2/empty.csv", "elsewhere/b.csv"])
 def test_load_bronze_fails_before_writing_when_it_cannot_load_everything(spark, tmp_path, other):
     root = str(tmp_path / "landing")
