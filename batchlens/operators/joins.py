@@ -30,6 +30,7 @@ def lookup_join(
         small = F.broadcast(lookup)
         return facts.join(small, condition(facts, small), how)
     salted_facts = facts.withColumn(SALT, F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
-    copies = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Spark's size estimate misses the copies, so without the hint it may still broadcast them all.
+    copies = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
     cond: Column = condition(salted_facts, copies) & (salted_facts[SALT] == copies[SALT])
     return salted_facts.join(copies, cond, how).drop(salted_facts[SALT]).drop(copies[SALT])

@@ -21,3 +21,13 @@ def test_salted_and_broadcast_lookup_joins_agree(spark):
     rows = sorted(map(tuple, salted.collect()), key=str)
     assert rows == sorted(map(tuple, broadcast.collect()), key=str)
     assert len(rows) == 303
+
+
+def test_salted_copies_are_never_broadcast(spark, capsys):
+    facts = spark.range(100).selectExpr("id % 5 AS k")
+    lookup = spark.range(5).selectExpr("id AS key", "'x' AS attr")
+    joined = lookup_join(facts, lookup, lambda f, s: f["k"] == s["key"], "left", max_broadcast_rows=0)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert joined.where("attr = 'x'").count() == 100
