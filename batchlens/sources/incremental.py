@@ -23,19 +23,20 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def landing_arrivals(
-    spark: SparkSession, landing_root: str, archive_root: str | None = None, files_per_trigger: int = 10
+    spark: SparkSession, landing_root: str, archive_root: str | None = None, bytes_per_trigger: int = 1 << 30
 ) -> DataFrame:
     """A stream of the CSV files appearing under ``landing_root`` (path and size only).
 
-    With ``archive_root``, the stream source moves each file there once the micro-batch
-    that consumed it has committed.
+    A micro-batch takes files of up to ``bytes_per_trigger``, so that many small files share
+    one and its fixed cost. With ``archive_root``, the stream source moves each file there once
+    the micro-batch that consumed it has committed.
     """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
     )
     if archive_root:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_root)
@@ -97,7 +98,7 @@ def ingest_new_files(
     checkpoint: str,
     archive_root: str | None = None,
     spec: DeliverySpec = DELIVERIES,
-    files_per_trigger: int = 10,
+    bytes_per_trigger: int = 1 << 30,
 ) -> None:
     """Append the lines of every data file not consumed before, then stop."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +108,7 @@ def ingest_new_files(
         typed = typed_lines(spark, files, landing_root, spec.columns, spec.raw_types)
         write_batch_partition(typed, table, batch_id)
 
-    run_available(landing_arrivals(spark, landing_root, archive_root, files_per_trigger), write_batch, checkpoint)
+    run_available(landing_arrivals(spark, landing_root, archive_root, bytes_per_trigger), write_batch, checkpoint)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:

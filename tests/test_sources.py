@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators.periods import tag_period, union_batches
 from batchlens.sources.csv_batches import load_bronze, read_csv_files
-from batchlens.sources.incremental import arrived_files, arrived_lines
+from batchlens.sources.incremental import arrived_files, arrived_lines, ingest_new_files, read_ingested
 from batchlens.sources.landing import scan_folder
 from batchlens.sources.tables import overwrite_table, read_table
 
@@ -135,3 +135,14 @@ def test_named_table_in_a_new_schema_is_replaced_and_read_by_name(spark, tmp_pat
         assert read_table(spark, path).columns == ["a", "b"]
     finally:
         spark.sql("DROP SCHEMA IF EXISTS new_layer CASCADE")
+
+
+def test_small_files_share_a_micro_batch_up_to_a_size(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    for n in range(12):
+        write(f"{root}/2026q1/{n}.csv", f"id\n{n:x}\n")
+    for name, size, batches in (("one", 1 << 30, 1), ("three", 20, 3)):
+        table = str(tmp_path / name)
+        ingest_new_files(spark, root, table, str(tmp_path / f"{name}_progress"), bytes_per_trigger=size)
+        assert len([f for f in os.listdir(table) if f.startswith("batch_id=")]) == batches
+        assert sorted(int(r["id"], 16) for r in read_ingested(spark, table).collect()) == list(range(12))
