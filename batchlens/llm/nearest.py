@@ -17,12 +17,16 @@ ROTATIONS = 3  # sign flips and Hadamard transforms that together act like a ran
 PAIRS = 1 << 20  # candidate pairs held at a time
 SCORED = 1 << 16  # of those, pairs whose components are multiplied at a time
 PROBED_AXES = 32  # nearest axes of either rotation that a query's probes are combined from
+FIRST_PROBES = 16  # buckets probed in each table to learn how near a query's neighbours lie
+MOST_PROBES = 512  # a query that needs more is compared with every row
+COSINES = np.linspace(0, 1, 41)  # at which the probes needed are measured
 
 
 class CrossPolytopeHash:
     """``tables`` independent hashes of two rotations each; a bucket is their pair of nearest signed axes."""
 
     def __init__(self, dimensions: int, tables: int, seed: int = 7):
+        self.dimensions = dimensions
         self.width = 1 << max(0, dimensions - 1).bit_length()
         self.tables = tables
         self.buckets = (2 * self.width) ** 2
@@ -54,7 +58,7 @@ class CrossPolytopeHash:
         return found
 
     def probe(self, vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-        """The ``probes`` buckets of a table that near vectors most likely fall in: (vector, probe)."""
+        """The ``probes`` buckets of a table that near vectors most likely fall in, likeliest first: (vector, probe)."""
         axes, losses = [], []
         for rotation in (2 * table, 2 * table + 1):
             along = self.along_axes(vectors, rotation)
@@ -64,21 +68,44 @@ class CrossPolytopeHash:
             losses.append((along[:, :1] - along) ** 2)
         loss = (losses[0][:, :, None] + losses[1][:, None, :]).reshape(len(vectors), -1)
         bucket = (axes[0][:, :, None] * 2 * self.width + axes[1][:, None, :]).reshape(len(vectors), -1)
-        if probes >= loss.shape[1]:
-            return bucket
-        return np.take_along_axis(bucket, np.argpartition(loss, probes, axis=1)[:, :probes], axis=1)
+        return np.take_along_axis(bucket, np.argsort(loss, axis=1, kind="stable")[:, :probes], axis=1)
+
+    def probes_by_cosine(self, recall: float = 0.95, pairs: int = 400) -> np.ndarray:
+        """For each of ``COSINES``, the probes that meet this share of the vectors that near to a query.
+
+        Under random rotations the chance depends on the cosine alone, not on the indexed
+        vectors, so it is measured on random pairs. Infinite beyond ``MOST_PROBES``.
+        """
+        one, other = np.random.default_rng(0).normal(size=(2, pairs, self.dimensions))
+        one /= np.sqrt((one * one).sum(axis=1, keepdims=True))
+        other -= (one * other).sum(axis=1, keepdims=True) * one
+        other /= np.maximum(np.sqrt((other * other).sum(axis=1, keepdims=True)), 1e-9)
+        needed = np.full((len(COSINES), pairs), np.inf)
+        for table in range(self.tables):
+            probed = self.probe(one, table, PROBED_AXES**2)
+            along = [(self.along_axes(one, r), self.along_axes(other, r)) for r in (2 * table, 2 * table + 1)]
+            for level, cosine in enumerate(COSINES):
+                first, second = ((cosine * a + np.sqrt(1 - cosine**2) * b).argmax(axis=1) for a, b in along)
+                met = probed == (first * 2 * self.width + second)[:, None]
+                needed[level] = np.minimum(needed[level], np.where(met.any(axis=1), met.argmax(axis=1) + 1, np.inf))
+        needed = np.quantile(needed, recall, axis=1, method="higher")
+        return np.where(needed > MOST_PROBES, np.inf, needed)
 
 
 class ProbeTable:
-    """Queries by the buckets they probe in each hash table."""
+    """Queries by the buckets they probe in each hash table; ``probes`` is one number or one per query."""
 
-    def __init__(self, hashing: CrossPolytopeHash, queries: np.ndarray, probes: int):
+    def __init__(self, hashing: CrossPolytopeHash, queries: np.ndarray, probes: int | np.ndarray):
         self.starts, self.queries = [], []
+        probes = np.broadcast_to(probes, len(queries))
         for table in range(hashing.tables):
-            buckets = np.concatenate([hashing.probe(queries[i : i + 256], table, probes) for i in range(0, len(queries), 256)])
-            order = np.argsort(buckets, axis=None, kind="stable")
-            self.starts.append(np.searchsorted(buckets.ravel()[order], np.arange(hashing.buckets + 1)))
-            self.queries.append((order // buckets.shape[1]).astype(np.int32))
+            parts = [hashing.probe(queries[i : i + 256], table, probes.max()) for i in range(0, len(queries), 256)]
+            buckets = np.concatenate(parts)
+            query, probe = np.nonzero(np.arange(buckets.shape[1]) < probes[:, None])
+            buckets = buckets[query, probe]
+            order = np.argsort(buckets, kind="stable")
+            self.starts.append(np.searchsorted(buckets[order], np.arange(hashing.buckets + 1)))
+            self.queries.append(query[order].astype(np.int32))
 
     def counts(self, buckets: np.ndarray) -> np.ndarray:
         """How many entries each row with these ``buckets`` (row, table) meets."""
@@ -129,14 +156,16 @@ def index_vectors(
     return written(usable.mapInArrow(assign, schema), "vector-index"), hashing
 
 
-def _search(index: DataFrame, queries: pa.Table, hashing: CrossPolytopeHash, probes: int | None, k: int) -> DataFrame:
+def _search(
+    index: DataFrame, queries: pa.Table, hashing: CrossPolytopeHash, probes: int | np.ndarray | None, k: int
+) -> DataFrame:
     """The ``k`` best candidates of each query within each task: (``query_id``, ``id``, ``score``).
 
     Without ``probes``, every row is a candidate.
     """
     dimensions = len(queries["vector"][0])
     wanted = _matrix(queries["vector"].combine_chunks(), dimensions)
-    table = ProbeTable(hashing, wanted, probes) if probes else None
+    table = None if probes is None else ProbeTable(hashing, wanted, probes)
     shared = index.sparkSession.sparkContext.broadcast((wanted, queries["id"].to_numpy(), table))
 
     def best(ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -186,9 +215,10 @@ def _search(index: DataFrame, queries: pa.Table, hashing: CrossPolytopeHash, pro
     return slim.mapInArrow(search, "query_id long, id long, score double")
 
 
-def probes_for(rows: int) -> int:
-    """Buckets to probe in each table: 300 for 500 rows, a tenth of that for 5 million."""
-    return max(1, round(300 * (500 / max(rows, 500)) ** 0.25))
+def probes_for(cosines: np.ndarray, by_cosine: np.ndarray) -> np.ndarray:
+    """Buckets to probe in each table for vectors that near; infinite where every row must be compared."""
+    level = np.searchsorted(COSINES, cosines, side="right") - 1
+    return np.where(level < 0, np.inf, by_cosine[level])
 
 
 def nearest_neighbours(
@@ -204,10 +234,11 @@ def nearest_neighbours(
     """The ``k`` nearest other rows found for each query row: ``query_id``, ``rank``, ``id``, ``score``.
 
     Candidates share one of the ``probes`` best buckets of a query in any of ``tables``
-    tables; they are ranked by exact cosine in double precision, ties to smaller ids. The
-    nearest rows of a larger table lie nearer, so by default ``probes`` falls with the
-    fourth root of its rows (``probes_for``), and with it the share of rows compared. A
-    query with fewer than ``k`` candidates is compared with all rows. NULL or zero vectors,
+    tables; they are ranked by exact cosine in double precision, ties to smaller ids. By
+    default each query gets the probes that its own neighbours need: a few probes find
+    ``k`` rows, and the cosine of the last tells how many more would meet any nearer ones
+    (``probes_by_cosine``). A query whose neighbours lie too far away for that, or with
+    fewer than ``k`` candidates, is compared with all rows. NULL or zero vectors,
     ones with a NULL or non-finite component or an unusual length, and rows without an id
     take no part. Ids are integers. Vectors never leave their partition: blocks of at most
     about ``queries_at_a_time`` queries are broadcast to them, and each task returns its
@@ -219,22 +250,29 @@ def nearest_neighbours(
     index, hashing = index_vectors(vectors, id_column, vector_column, tables)
     path = scratch_path(spark, "neighbours")
     spark.createDataFrame([], result).write.parquet(path)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     if hashing:
         queries = index.join(marked, "id", "left_semi").select(F.col("id").cast("long"), "vector").distinct()
         blocks = -(-queries.count() // queries_at_a_time)
-        probes = probes or probes_for(index.count())
+        by_cosine = np.full(len(COSINES), probes) if probes else hashing.probes_by_cosine()
+        start = probes or FIRST_PROBES
         for block in range(blocks):
             chosen = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
             if not chosen.num_rows:
                 continue
-            found = written(_search(index, chosen, hashing, probes, k), "neighbour-block")
-            full = found.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= k).select("query_id")
-            full_ids = full.toArrow()["query_id"]
-            lacking = chosen.filter(pa.compute.invert(pa.compute.is_in(chosen["id"], value_set=full_ids)))
-            if lacking.num_rows:
-                everywhere = _search(index, lacking, hashing, None, k)
-                found = found.join(full, "query_id", "left_semi").union(everywhere)
-            found.write.mode("append").parquet(path)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+            first = written(_search(index, chosen, hashing, start, k), "neighbour-block")
+            last = first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k).toArrow()
+            cosine_of = dict(zip(last["query_id"].to_pylist(), last["score"].to_pylist()))
+            cosines = np.array([cosine_of.get(i, -np.inf) for i in chosen["id"].to_pylist()])
+            needed = probes_for(cosines, by_cosine)
+            settled, everywhere = chosen.filter(pa.array(needed <= start)), chosen.filter(pa.array(np.isinf(needed)))
+            more = (needed > start) & np.isfinite(needed)
+            ids = spark.createDataFrame(settled.select(["id"]).rename_columns(["query_id"]))
+            first.join(F.broadcast(ids), "query_id", "left_semi").write.mode("append").parquet(path)
+            if more.any():
+                nearer = _search(index, chosen.filter(pa.array(more)), hashing, needed[more].astype(int), k)
+                nearer.write.mode("append").parquet(path)
+            if everywhere.num_rows:
+                _search(index, everywhere, hashing, None, k).write.mode("append").parquet(path)
     found = spark.read.schema(result).parquet(path).withColumn("rank", F.row_number().over(order))
     return found.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
