@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
+import re
 from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from batchlens.functions import is_null_token
+from batchlens.jobs.tables import landing_batches
 from batchlens.operators import cleaning
 from batchlens.operators.comparison import compare_tables, schema_diff
 from batchlens.operators.profiling import (
@@ -21,6 +27,7 @@ from batchlens.operators.profiling import (
     value_stats,
 )
 from batchlens.operators.quantiles import kth_values, lower_median_rank, middle_ranks
+from batchlens.plans import layers
 
 
 def report_dict(df):
@@ -202,3 +209,21 @@ def test_value_stats_count_empty_text_as_missing(spark):
 def test_lowercase_goes_character_by_character(spark):
     frame = spark.createDataFrame([("ΟΔΟΣ",)], "v string")
     assert cleaning.lowercase_strings(frame).first()["v"] == "οδοσ"
+
+
+def test_silver_code_is_small_enough_for_the_jvm_to_compile(spark, small_tables):
+    printed = io.StringIO()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        with contextlib.redirect_stdout(printed):
+            layers.silver(landing_batches(spark, small_tables)).frame.explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue())]
+    assert sizes and max(sizes) <= 8000  # the JVM interprets longer methods, at a multiple of the time
+
+
+def test_null_tokens_may_hold_commas(spark):
+    frame = spark.createDataFrame([("n,a",), (" N,A ",), ("n",), ("",), (None,)], "v string")
+    marks = frame.select(is_null_token(F.col("v"), ("n,a", "")), is_null_token(F.col("v"), ("n", ""))).collect()
+    assert [tuple(r) for r in marks] == [(True, False), (True, False), (False, True), (True, True), (None, None)]
