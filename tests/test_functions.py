@@ -90,3 +90,10 @@ def test_text_type_rank(spark):
     values = ["12", "-3", "9999999999", "1.5", "1e-5", "NaN", "12:30:00", "2 ", "", None]
     got = [r[0] for r in column(spark, values).select(type_name_of_rank(text_type_rank(F.col("v")))).collect()]
     assert got == ["int", "int", "bigint", "double", "double", "double", "string", "string", "string", "string"]
+
+
+def test_text_type_rank_tells_most_text_without_a_pattern(spark):
+    ranks = {"+5": 0, "9223372036854775808": 2, "1.": 2, ".5": 2, "1E-3": 2, "NaN": 2, "Nan": 3, "N": 3, "O": 3, "+": 3, ":": 3, "1.2.3": 3, " 1": 3, "1d": 3, "(1)": 3}
+    got = column(spark, list(ranks)).select("v", text_type_rank(F.col("v"))).collect()
+    assert {r[0]: r[1] for r in got} == ranks
+    assert str(text_type_rank(F.col("v"))).upper().count("RLIKE") == 1
