@@ -11,7 +11,7 @@ from batchlens.operators.periods import tag_period, union_batches
 from batchlens.sources.csv_batches import load_bronze, read_csv_files
 from batchlens.sources.incremental import arrived_files, arrived_lines, ingest_new_files, read_ingested
 from batchlens.sources.landing import scan_folder
-from batchlens.sources.tables import overwrite_table, read_table
+from batchlens.sources.tables import data_dictionary, overwrite_table, read_table
 
 
 def write(path, text):
@@ -137,6 +137,17 @@ def test_named_table_in_a_new_schema_is_replaced_and_read_by_name(spark, tmp_pat
         spark.sql("DROP SCHEMA IF EXISTS new_layer CASCADE")
 
 
+def test_data_dictionary_counts_missing_values_without_turning_numbers_into_text(spark, capsys):
+    rows = spark.createDataFrame([(1.5, "x"), (None, ""), (float("nan"), None)], "n double, `a.b` string")
+    rows.createOrReplaceTempView("dictionary_rows")
+    found = data_dictionary(spark, ["dictionary_rows"])
+    assert [tuple(r)[1:] for r in found.collect()] == [
+        ("dictionary_rows", "n", "double", 3, 1), ("dictionary_rows", "a.b", "string", 3, 2)
+    ]
+    found.explain()
+    assert "cast(n" not in capsys.readouterr().out
+
+
 def test_small_files_share_a_micro_batch_up_to_a_size(spark, tmp_path):
     root = str(tmp_path / "landing")
     for n in range(12):
